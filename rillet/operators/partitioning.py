@@ -89,6 +89,6 @@ def repartition_even(df: DataFrame, n: int = DEFAULT_PARTITIONS, batch: str = BA
     groups = [batch] if batch in df.columns else []
     # Any order spreads a batch over all range partitions; a row hash needs no sort key.
     numbered = number_rows(df, groups, [F.xxhash64(*df.columns).asc()], pos="_pos")
-    tokens = F.array(*[F.lit(t) for t in _partition_tokens(spark, n)])
+    tokens = F.array(*[F.lit(t).cast("bigint") for t in _partition_tokens(spark, n)])
     target = F.element_at(tokens, (F.pmod(F.col("_pos") - 1, F.lit(n)) + 1).cast("int"))
     return numbered.repartition(n, target.alias("_slot")).drop("_pos")

@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str | None = N
     return reader.parquet(table_path(root, name))
 
 
-def stream_files(spark: SparkSession, path: str, schema: str,
+def stream_files(spark: SparkSession, path: str, schema,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A stream over the files of ``path``.
 
@@ -65,7 +65,7 @@ def with_clock(df: DataFrame, clock: str, sequence) -> DataFrame:
 
 def history_source(spark: SparkSession, path: str, *, stream: bool = False,
                    clock: str = "ingest_time", sequence: str = "event_seq",
-                   schema: str = TRADE_EVENTS_DDL,
+                   schema=TRADE_EVENTS_DDL,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored deal history with its declared schema, clock and sequence named."""
     if stream:
