@@ -39,11 +39,13 @@ def count_per_batch(df: DataFrame, spark: SparkSession | None = None, batch_ms:
 def distinct_per_batch(df: DataFrame, batch: str = BATCH) -> DataFrame:
     """Remove whole-row duplicates within each batch, ignoring the key.
 
-    Nulls equal nulls; arrays and structs compare element by element.  The key
-    column is dropped, as the reference flow resets it.
+    Nulls equal nulls; arrays and structs compare element by element.  The
+    clock and sequence columns are not compared (one copy's values are kept) and
+    the key is dropped: a distinct batch is unkeyed.
     """
     cols = [c for c in df.columns if c != KEY]
-    return df.select(*cols).dropDuplicates(cols)
+    compare = [c for c in cols if c not in (TS, SEQ)]
+    return df.select(*cols).dropDuplicates(compare)
 
 
 def first_rows(df: DataFrame, partition: list[str], order: list[Column], n: int = 1,
