@@ -150,12 +150,16 @@ FROM trade_events
 """
 
 
-@F.pandas_udf("string")
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form of each text (null stays null)."""
+def _nfc_texts(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
+def nfc(col):
+    """Unicode NFC form of a text column (null stays null), Arrow-batched: Spark
+    has no built-in Unicode normalisation."""
+    return F.pandas_udf(_nfc_texts, "string")(col)
+
+
 def map_rows_normalize(spark: SparkSession, root: str) -> DataFrame:
     """A row mapper normalising kind (trimmed, lower case), currency (upper case)
     and city (NFC, trimmed), keeping the row's key (the deal id)."""

@@ -20,6 +20,13 @@ from pyspark.sql.types import LongType, StructType
 TRIGGER = "_trigger"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class ReplaySafeTable:
     """A catalog table appended one micro-batch at a time, idempotently."""
 
@@ -32,8 +39,13 @@ class ReplaySafeTable:
         full = StructType([f for f in schema.fields if f.name != TRIGGER])
         full = full.add(TRIGGER, LongType())
         if not spark.catalog.tableExists(name):
-            (spark.createDataFrame([], full).write.format("parquet")
-                  .partitionBy(*self.partition_by).option("path", path).saveAsTable(name))
+            if path_exists(spark, path):
+                # A restarted job attaches to the files its earlier runs wrote.
+                spark.catalog.createTable(name, path=path, source="parquet")
+                self.refresh()
+            else:
+                (spark.createDataFrame([], full).write.format("parquet")
+                      .partitionBy(*self.partition_by).option("path", path).saveAsTable(name))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch, replacing whatever an earlier attempt of the same
