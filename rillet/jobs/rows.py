@@ -150,14 +150,12 @@ FROM trade_events
 """
 
 
-def _nfc_texts(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
-
-
 def nfc(col):
     """Unicode NFC form of a text column (null stays null), Arrow-batched: Spark
     has no built-in Unicode normalisation."""
-    return F.pandas_udf(_nfc_texts, "string")(col)
+    def nfc_texts(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+    return F.pandas_udf(nfc_texts, "string")(col)
 
 
 def map_rows_normalize(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 A key's row is emitted when it is the key's first or arrives more than the
 timeout after the key's previous row; every row renews the timer, emitted or
-not.  The state per key is only its last-seen clock.  The state of a key is
-freed once the watermark passes its last-seen time plus the timeout: any later
-row of that key is new anyway.  Rows older than the watermark are late; Spark
-drops them before the state function, so the watermark delay bounds how far
-out of order rows may arrive and still be judged in clock order.
+not.  The state of a key is only its last-seen clock.
+
+Python state functions are called once per group and trigger, so keys are
+grouped into hash buckets: one call judges all rows of a bucket's keys in a
+micro-batch with vectorised numpy, and the bucket's state holds the last-seen
+clock of each of its keys that is still within the timeout.  Keys idle past the
+timeout are dropped from the state: any later row of such a key is new anyway.
+Rows older than the watermark are late and dropped by Spark before the state
+function, so the watermark delay bounds how far out of order rows may arrive and
+still be judged in clock order.
 """
 
 from __future__ import annotations
@@ -19,33 +24,67 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rillet.functions.time import epoch_us
 
-STATE_SCHEMA = "last_us bigint"
+STATE_SCHEMA = "keys array<string>, lasts array<bigint>, null_last bigint"
+BUCKET = "_bucket"
+
 
+def _state_fn(key_col: str, timeout_us: int, seq: str, out_cols: list[str]):
+    """The state function; everything it calls is defined inside it, so it travels
+    to Python workers by value."""
 
-def _state_fn(timeout_us: int, seq: str, out_cols: list[str]):
-    timeout_ms = timeout_us // 1000
+    def judge(keys: pd.Series, t: np.ndarray, seq: np.ndarray, known: dict, null_last,
+              timeout_us: int):
+        """Rows to keep, and last-seen clocks after them, for one batch of rows.
 
-    def fn(key, frames, state):
+        ``known`` maps keys to their last-seen clock from earlier batches and
+        ``null_last`` is the null key's.  Returns (keep mask in input order,
+        {key: last}, null_last).
+        """
+        codes, uniques = pd.factorize(keys, use_na_sentinel=False)
+        order = np.lexsort((seq, t, codes))
+        c, ts = codes[order], t[order]
+        prior = np.array([null_last if (u is None or (isinstance(u, float) and np.isnan(u)))
+                          else known.get(u) for u in uniques], dtype="float64")
+        prev = np.empty(len(ts), dtype="float64")
+        prev[0] = np.nan
+        prev[1:] = np.where(c[1:] == c[:-1], ts[:-1], np.nan)
+        prev = np.fmax(prev, prior[c])
+        keep_sorted = np.isnan(prev) | (ts - np.nan_to_num(prev) > timeout_us)
+        keep = np.empty(len(ts), dtype=bool)
+        keep[order] = keep_sorted
+        last = np.fmax(pd.Series(ts).groupby(c).max().reindex(range(len(uniques))).to_numpy(), prior)
+        new_known, new_null = dict(known), null_last
+        for u, v in zip(uniques, last):
+            if u is None or (isinstance(u, float) and np.isnan(u)):
+                new_null = int(v)
+            else:
+                new_known[u] = int(v)
+        return keep, new_known, new_null
+
+    def fn(bucket, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
         pdf = pd.concat(list(frames), ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(["_t_us", seq], kind="stable").reset_index(drop=True)
-        t = pdf["_t_us"].to_numpy(dtype=np.int64)
-        last = int(state.get[0]) if state.exists else None
-        prev = np.empty(len(t), dtype=np.float64)
-        prev[0] = np.nan if last is None else last
-        if len(t) > 1:
-            prev[1:] = t[:-1]
-            if last is not None:
-                prev[1:] = np.maximum(prev[1:], last)
-        keep = np.isnan(prev) | ((t - np.nan_to_num(prev, nan=0.0)) > timeout_us)
-        new_last = int(t.max()) if last is None else max(last, int(t.max()))
-        state.update((new_last,))
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(new_last // 1000 + timeout_ms, watermark + 1))
+        known, null_last = {}, None
+        if state.exists:
+            keys, lasts, null_last = state.get
+            known = dict(zip(keys or [], lasts or []))
+        keep, known, null_last = judge(pdf[key_col], pdf["_t_us"].to_numpy(dtype=np.int64),
+                                       pdf[seq].to_numpy(), known, null_last, timeout_us)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        known = {k: v for k, v in known.items() if v + timeout_us >= watermark_us}
+        if null_last is not None and null_last + timeout_us < watermark_us:
+            null_last = None
+        newest = max([*known.values(), *([null_last] if null_last is not None else [])], default=None)
+        if newest is None:
+            state.remove()
+        else:
+            state.update((list(known.keys()), list(known.values()), null_last))
+            state.setTimeoutTimestamp(max((newest + timeout_us) // 1000 + 1,
+                                          state.getCurrentWatermarkMs() + 1))
         kept = pdf.loc[keep, out_cols]
         if not kept.empty:
             yield kept
@@ -54,15 +93,19 @@ def _state_fn(timeout_us: int, seq: str, out_cols: list[str]):
 
 
 def idle_dedup_stream(df: DataFrame, key: str, timeout_s: float, clock: str, seq: str,
-                      watermark_delay_s: float | None = None) -> DataFrame:
+                      watermark_delay_s: float | None = None, buckets: int | None = None) -> DataFrame:
     """Streaming idle-timeout dedup of ``df`` by ``key`` (null keys share one key).
 
-    ``watermark_delay_s`` defaults to the timeout.
+    ``watermark_delay_s`` defaults to the timeout; ``buckets`` (key hash buckets,
+    default four per shuffle partition) trades calls for state per call.
     """
     timeout_us = int(round(timeout_s * 1_000_000))
     delay = timeout_s if watermark_delay_s is None else watermark_delay_s
+    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_cols = list(df.columns)
-    staged = df.withColumn("_t_us", epoch_us(clock)).withWatermark(clock, f"{int(delay)} seconds")
-    return staged.groupBy(key).applyInPandasWithState(
-        _state_fn(timeout_us, seq, out_cols), df.schema, STATE_SCHEMA, "append",
+    staged = (df.withColumn("_t_us", epoch_us(clock))
+                .withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
+                .withWatermark(clock, f"{int(delay)} seconds"))
+    return staged.groupBy(BUCKET).applyInPandasWithState(
+        _state_fn(key, timeout_us, seq, out_cols), df.schema, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)

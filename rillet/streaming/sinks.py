@@ -49,7 +49,16 @@ class ReplaySafeTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch, replacing whatever an earlier attempt of the same
-        batch id wrote."""
+        batch id wrote.
+
+        With data partition columns, rows are first range-partitioned by them (and
+        a row hash, so a hot partition value still spreads over several tasks):
+        each task then writes files for a few neighbouring partitions instead of
+        one file for every partition.
+        """
+        data_parts = [c for c in self.partition_by if c != TRIGGER]
+        if data_parts:
+            df = df.repartitionByRange(*[F.col(c) for c in data_parts], F.xxhash64(*df.columns))
         (df.withColumn(TRIGGER, F.lit(int(batch_id)).cast("bigint"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*self.partition_by).parquet(self.path))
