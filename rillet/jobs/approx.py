@@ -10,9 +10,9 @@ from rillet.operators import sketches
 
 
 def approx_distinct_deals_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct deal ids per UTC day of arrival (HyperLogLog++, 1% RSD)."""
+    """Estimated distinct deal ids per UTC day of arrival (HLL sketch, exact while small)."""
     df = history(spark, root).withColumn("day", day_of("ingest_time"))
-    return sketches.approx_distinct(df, ["day"], "deal_id", 0.01, out="deals")
+    return sketches.approx_distinct(df, ["day"], "deal_id", out="deals")
 
 
 def approx_amount_quantiles_by_ccy(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, keys: list, column: str, rsd: float = 0.01,
-                    out: str = "distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per group (relative
-    standard deviation ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias(out))
+# Log2 of the HLL sketch size: 2^14 slots, relative error about 0.8% once a group
+# is large; smaller groups are held as exact hash coupons.
+HLL_LG_K = 14
+
+
+def distinct_sketch(column) -> "F.Column":
+    """Mergeable distinct-count sketch (DataSketches HLL) of a column's non-null values."""
+    return F.hll_sketch_agg(column, HLL_LG_K)
+
+
+def sketch_estimate(sketch) -> "F.Column":
+    return F.hll_sketch_estimate(sketch)
+
+
+def approx_distinct(df: DataFrame, keys: list, column: str, out: str = "distinct") -> DataFrame:
+    """Estimated distinct non-null values per group.
+
+    The sketch keeps exact hash coupons while a group is small (so small counts
+    are exact) and switches to HLL registers as it grows; partial sketches merge
+    across partitions, so no group's values are gathered in one place.
+    """
+    agg = df.groupBy(*keys).agg(distinct_sketch(column).alias("_sketch"))
+    return agg.select(*keys, sketch_estimate("_sketch").alias(out))
 
 
 def approx_quantiles(df: DataFrame, keys: list, column: str, probs: dict[str, float],
@@ -39,3 +57,31 @@ def heavy_hitters(df: DataFrame, keys: list[str], item: str, min_share: float,
     w = Window.partitionBy(*keys)
     with_total = counts.withColumn(total_out, F.sum(count_out).over(w))
     return with_total.where(F.col(count_out) >= F.lit(min_share) * F.col(total_out))
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], column: str, probs: dict[str, float]) -> DataFrame:
+    """Exact nearest-rank percentiles per group: for each probability ``p`` the
+    smallest value with at least ``p`` of the group at or below it (rank
+    ``ceil(p * n)``), plus the group size ``n``.
+
+    Values are first counted per (group, value) with map-side combine; a running
+    sum over each group's distinct values, ordered, then finds the ranks.  Only
+    distinct values of a group meet in one task, and that step sorts (and spills)
+    rather than holding them in one in-memory buffer.  Ranks use exact integer
+    arithmetic on the probability's fraction.
+    """
+    from fractions import Fraction
+
+    counts = df.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(
+        F.count(F.lit(1)).alias("_c"))
+    run = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    cum = counts.withColumn("_cum", F.sum("_c").over(run)).withColumn("_n", F.sum("_c").over(whole))
+    picks = []
+    for name, p in probs.items():
+        frac = Fraction(str(p)).limit_denominator(1_000_000)
+        rank = (F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1)) \
+            .cast("bigint") / F.lit(frac.denominator)
+        rank = F.floor(rank)
+        picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(column))).alias(name))
+    return cum.groupBy(*keys).agg(F.max("_n").alias("n"), *picks)
