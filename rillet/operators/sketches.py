@@ -52,11 +52,14 @@ def heavy_hitters(df: DataFrame, keys: list[str], item: str, min_share: float,
     Counting per (group, item) is a combinable aggregation whose output is bounded
     by the distinct pairs, so the counts are exact and as cheap as a sketch.
     """
-    counts = df.where(F.col(item).isNotNull()).groupBy(*keys, item).agg(
-        F.count(F.lit(1)).alias(count_out))
-    w = Window.partitionBy(*keys)
-    with_total = counts.withColumn(total_out, F.sum(count_out).over(w))
-    return with_total.where(F.col(count_out) >= F.lit(min_share) * F.col(total_out))
+    group = list(keys) or ["_all"]
+    rows = df.where(F.col(item).isNotNull())
+    if not keys:
+        rows = rows.withColumn("_all", F.lit(0))
+    counts = rows.groupBy(*group, item).agg(F.count(F.lit(1)).alias(count_out))
+    totals = rows.groupBy(*group).agg(F.count(F.lit(1)).alias(total_out))
+    kept = counts.join(totals, group).where(F.col(count_out) >= F.lit(min_share) * F.col(total_out))
+    return kept.drop("_all")
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], column: str, probs: dict[str, float]) -> DataFrame:
