@@ -62,6 +62,11 @@ class ReplaySafeTable:
         (df.withColumn(TRIGGER, F.lit(int(batch_id)).cast("bigint"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*self.partition_by).parquet(self.path))
+        if not data_parts:
+            # One new partition per micro-batch: register it so readers of the
+            # catalog table see it while the stream runs.
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS "
+                           f"PARTITION ({TRIGGER} = {int(batch_id)})")
 
     def refresh(self) -> None:
         """Register partitions written since the last refresh."""

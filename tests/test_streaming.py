@@ -57,3 +57,44 @@ def test_stream_over_many_triggers_with_restart(spark, data_dir, scratch, job, s
     # Running again over the same input changes nothing.
     again = job(spark, root, work_dir=work, max_files_per_trigger=2)
     assert compare(again, con, q) is None
+
+
+def _write_trigger_files(folder, files, start=0):
+    import pyarrow as pa
+    os.makedirs(folder, exist_ok=True)
+    base = time.time() - 1000
+    for i, rows in enumerate(files[start:], start):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        table = pa.table({"id": [r[0] for r in rows], "k": [r[1] for r in rows],
+                          "t": [r[2] for r in rows]})
+        pq.write_table(table, path)
+        os.utime(path, (base + i, base + i))
+
+
+# (id, key, epoch seconds); each inner list is one trigger.  Key 'a' never goes
+# quiet for more than 10 s, so it emits once; 'b' returns after 40 s.
+IDLE_FILES = [[(1, "a", 100), (2, "a", 100), (3, "b", 100)], [(4, "a", 108)], [(5, "a", 116)],
+              [(6, "a", 124)], [(7, "a", 132)], [(8, "a", 140), (9, "b", 140)]]
+
+
+def test_idle_dedup_stream_small_case_with_restart(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from rillet.sources.tables import stream_files
+    from rillet.streaming.idle import idle_dedup_stream
+    from rillet.streaming.sinks import ReplaySafeTable, append_each_batch
+
+    folder = os.path.join(scratch, "in")
+    schema = "id bigint, k string, t bigint"
+
+    def run():
+        src = stream_files(spark, folder, schema, max_files_per_trigger=1) \
+            .withColumn("ts", F.timestamp_seconds("t"))
+        kept = idle_dedup_stream(src, "k", 10, clock="ts", seq="id")
+        table = ReplaySafeTable(spark, "idle_small", os.path.join(scratch, "out"), kept.schema)
+        return append_each_batch(kept, table, os.path.join(scratch, "ck")).read()
+
+    _write_trigger_files(folder, IDLE_FILES[:3])
+    run()
+    _write_trigger_files(folder, IDLE_FILES, start=3)
+    assert sorted(r["id"] for r in run().collect()) == [1, 3, 9]
