@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-# seq, t (epoch seconds), uid, kind, amount, note.  Batches last 10 s; the one
-# ending at 30 s is empty.
+# Rows made up for the tests: seq, t (epoch seconds), uid, kind, amount, note.
+# Batches last 10 s; the one ending at 30 s is empty.
 FLAT_ROWS = [
     (1, 1, "a", "click", 5, "alpha"),
     (2, 2, "b", "view", 20, ""),
