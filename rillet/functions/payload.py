@@ -90,3 +90,27 @@ def event_time_ts(text_field, millis_field) -> Column:
     from_text = F.when(text.rlike(EVENT_TIME_TEXT),
                        F.try_to_timestamp(F.concat(bare, F.lit("Z")).cast("string")))
     return F.coalesce(from_text, F.timestamp_millis(col_of(millis_field)))
+
+
+def with_payload(df, schema=DEAL_PAYLOAD_DDL, value: str = "value", longs: tuple = (),
+                 struct: str = "_p", ok: str = "_ok"):
+    """Parse each payload once: add ``ok`` (decodable), ``struct`` (the declared
+    fields, null when not decodable) and ``_long_<name>`` for each name in
+    ``longs`` (that field read as a JSON integer).
+
+    Each step is its own projection so the text, the validity test and the parse
+    are computed once per record, not once per field that reads them (Spark does
+    not share subexpressions that sit inside conditional expressions).
+    """
+    text = payload_text(value)
+    staged = df.withColumn("_text", text).withColumn(
+        ok, F.coalesce(F.is_valid_utf8("_text") & F.json_object_keys("_text").isNotNull(), F.lit(False)))
+    cols = {struct: F.when(F.col(ok), F.from_json("_text", schema_of(schema)))}
+    for name in longs:
+        cols[f"_long_{name}"] = F.when(F.col(ok), F.from_json("_text", f"`{name}` bigint").getField(name))
+    return staged.withColumns(cols).drop("_text")
+
+
+def corrupt_of(value: str = "value", ok: str = "_ok") -> Column:
+    """The payload text (invalid bytes replaced) when present but not decodable."""
+    return F.when(F.col(value).isNotNull() & ~F.col(ok), utf8_text(value))

@@ -92,3 +92,16 @@ def repartition_even(df: DataFrame, n: int = DEFAULT_PARTITIONS, batch: str = BA
     tokens = F.array(*[F.lit(t).cast("bigint") for t in _partition_tokens(spark, n)])
     target = F.element_at(tokens, (F.pmod(F.col("_pos") - 1, F.lit(n)) + 1).cast("int"))
     return numbered.repartition(n, target.alias("_slot")).drop("_pos")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cluster's cores when it arrives in fewer
+    splits than there are cores, so CPU-heavy per-row work (payload parsing) runs
+    in parallel.  Large inputs already have enough splits and are left as they are,
+    so no shuffle is added at scale; streams are left as they are too."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

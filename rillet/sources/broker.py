@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.columns import KEY, SEQ, TS
-from rillet.functions.payload import DEAL_PAYLOAD_DDL, corrupt_text, decode_fields
+from rillet.functions.payload import DEAL_PAYLOAD_DDL, corrupt_of, with_payload
 from rillet.functions.text import utf8_text
 from rillet.sources.tables import BROKER_RECORD_DDL, stream_files, table_path
 
@@ -64,7 +64,8 @@ def records_as_text(df: DataFrame) -> DataFrame:
 
 def read_kafka_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every broker record with key and value as text and its position and time."""
-    return records_as_text(broker_records(spark, table_path(root, "bus_messages")))
+    from rillet.operators.partitioning import spread_small_input
+    return records_as_text(spread_small_input(broker_records(spark, table_path(root, "bus_messages"))))
 
 
 def with_broker_clock(df: DataFrame) -> DataFrame:
@@ -81,7 +82,6 @@ def decode_records(df: DataFrame, schema=DEAL_PAYLOAD_DDL, value: str = "value",
 
     ``keep`` names record columns carried next to the payload fields.
     """
-    fields = decode_fields(value, schema)
-    decoded = df.select(*keep, fields.alias("_p"), corrupt_text(value).alias(corrupt))
+    decoded = with_payload(df, schema, value).select(*keep, "_p", corrupt_of(value).alias(corrupt))
     names = [f.name for f in decoded.schema["_p"].dataType.fields]
     return decoded.select(*keep, *[F.col("_p").getField(n).alias(n) for n in names], corrupt)
