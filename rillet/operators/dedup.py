@@ -28,9 +28,12 @@ DEFAULT_BUCKET_S = 3600
 # Key stores
 # --------------------------------------------------------------------------------
 
-def store_keys(store: DataFrame, column: str = "row_key", out: str = KEY) -> DataFrame:
-    """Distinct non-null keys of a key store."""
-    return store.select(F.col(column).alias(out)).where(F.col(out).isNotNull()).distinct()
+def store_keys(store: DataFrame, column: str = "row_key", out: str = KEY,
+               distinct: bool = True) -> DataFrame:
+    """Non-null keys of a key store, each once unless ``distinct`` is off (an
+    anti-join only tests existence, so it needs no de-duplicating shuffle)."""
+    keys = store.select(F.col(column).alias(out)).where(F.col(out).isNotNull())
+    return keys.distinct() if distinct else keys
 
 
 def pending_keys(unresolved: DataFrame, column: str = "row_key", event: str = "event",
@@ -43,31 +46,35 @@ def anti_join_keys(df: DataFrame, keys: DataFrame, key: str = KEY,
                    keys_column: str | None = None) -> DataFrame:
     """Drop rows whose ``key`` equals a key in ``keys`` exactly; null keys stay.
 
-    Rows with a null key skip the join.  Spark picks the join strategy from the
-    sizes it measures at run time (adaptive execution broadcasts a small store and
-    splits skewed partitions of a large one).
+    A null key can match nothing, but joined as is every null would land in one
+    shuffle partition.  Null keys are therefore joined on a salt derived from the
+    row (a text no stored key has), and the join also requires a non-null key, so
+    they spread over partitions and are kept.  Spark picks the join strategy from
+    the sizes it measures at run time (adaptive execution broadcasts a small store
+    and splits skewed partitions of a large one).
     """
     kc = keys_column or key
     right = keys.select(F.col(kc).alias("_store_key")).where(F.col("_store_key").isNotNull())
-    present = df.where(F.col(key).isNotNull())
-    missing = df.where(F.col(key).isNull())
-    kept = present.join(right, present[key] == right["_store_key"], "left_anti")
-    return kept.unionByName(missing)
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    left = df.withColumn("_join_key", F.coalesce(F.col(key).cast("string"), salt))
+    kept = left.join(right, (left["_join_key"] == right["_store_key"]) & left[key].isNotNull(),
+                     "left_anti")
+    return kept.drop("_join_key")
 
 
 def dedup_against_store(df: DataFrame, store: DataFrame, key: str = KEY,
                         store_column: str = "row_key") -> DataFrame:
     """Drop rows whose business key is already in the store; the store is only read,
     and several rows with the same new key all survive."""
-    return anti_join_keys(df, store_keys(store, store_column, "_k"), key, "_k")
+    return anti_join_keys(df, store_keys(store, store_column, "_k", distinct=False), key, "_k")
 
 
 def dedup_against_pending(df: DataFrame, store: DataFrame, unresolved: DataFrame,
                           key: str = KEY, store_column: str = "row_key",
                           event: str = "event") -> DataFrame:
     """Also drop keys with a pending (non-null) event in the unresolved table."""
-    keys = store_keys(store, store_column, "_k").unionByName(
-        pending_keys(unresolved, store_column, event, "_k"))
+    keys = store_keys(store, store_column, "_k", distinct=False).unionByName(
+        store_keys(unresolved.where(F.col(event).isNotNull()), store_column, "_k", distinct=False))
     return anti_join_keys(df, keys, key, "_k")
 
 

@@ -45,6 +45,7 @@ def test_built_in_jobs_run_without_python(spark, root, job):
     assert "Python" not in p and "Pandas" not in p
 
 
-def test_null_keys_bypass_the_store_join(spark, root):
+def test_store_join_reads_the_input_once_and_salts_null_keys(spark, root):
     p = plan(dedup.dedup_against_store(spark, root))
-    assert "LeftAnti" in p and "isnull(deal_id" in p
+    assert "LeftAnti" in p and "isnotnull(_key" in p and "xxhash64" in p
+    assert p.count("trade_events.parquet") == 1
