@@ -11,18 +11,18 @@ from tests.oracle import compare, duck
 
 
 def split_root(data_dir: str, tables: str, scratch: str, parts: int,
-               upto: int | None = None) -> str:
-    """A table folder whose deal history is a folder of ``parts`` files in stored
+               upto: int | None = None, table: str = "trade_events") -> str:
+    """A table folder whose ``table`` is a folder of ``parts`` files in stored
     order (only the first ``upto`` written), each one trigger of a file stream."""
     src = os.path.join(data_dir, tables)
     root = os.path.join(scratch, "tables")
-    hist = os.path.join(root, "trade_events.parquet")
+    hist = os.path.join(root, f"{table}.parquet")
     os.makedirs(hist, exist_ok=True)
     for name in ("known_keys", "unresolved"):
         link = os.path.join(root, f"{name}.parquet")
         if not os.path.exists(link):
             os.symlink(os.path.join(src, f"{name}.parquet"), link)
-    table = pq.read_table(os.path.join(src, "trade_events.parquet"))
+    table = pq.read_table(os.path.join(src, f"{table}.parquet"))
     step = -(-table.num_rows // parts)
     base = time.time() - 1000
     for i in range(parts if upto is None else upto):
@@ -98,3 +98,19 @@ def test_idle_dedup_stream_small_case_with_restart(spark, scratch):
     run()
     _write_trigger_files(folder, IDLE_FILES, start=3)
     assert sorted(r["id"] for r in run().collect()) == [1, 3, 9]
+
+
+def test_bus_streams_resume_after_a_stop(spark, data_dir, scratch):
+    """Broker streams resumed from their checkpoints add no duplicate or missing rows."""
+    full_root = os.path.join(data_dir, "sf0.01")
+    root = split_root(data_dir, "sf0.01", scratch, 5, upto=2, table="bus_messages")
+    work_ingest, work_load = os.path.join(scratch, "ingest"), os.path.join(scratch, "load")
+    streams.ingest_bus_messages(spark, root, work_dir=work_ingest, max_files_per_trigger=1)
+    streams.bus_load_new_deals(spark, root, work_dir=work_load, max_files_per_trigger=1)
+    root = split_root(data_dir, "sf0.01", scratch, 5, table="bus_messages")
+    ingested = streams.ingest_bus_messages(spark, root, work_dir=work_ingest, max_files_per_trigger=1)
+    whole = streams.ingest_bus_messages(spark, full_root)
+    assert ingested.count() == whole.count()
+    assert ingested.exceptAll(whole).count() == 0 and whole.exceptAll(ingested).count() == 0
+    loaded = streams.bus_load_new_deals(spark, root, work_dir=work_load, max_files_per_trigger=1)
+    assert compare(loaded, duck(full_root), streams.BUS_LOAD_NEW_DEALS_SQL) is None
