@@ -46,18 +46,6 @@ def payload_text(value) -> Column:
     return col_of(value).cast("string")
 
 
-def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object; null for null text."""
-    text = col_of(text)
-    return F.when(text.isNull(), F.lit(None)).otherwise(F.json_object_keys(text).isNotNull())
-
-
-def decodable(value) -> Column:
-    """True for a payload whose bytes are valid UTF-8 holding a JSON object."""
-    text = payload_text(value)
-    return F.coalesce(is_utf8(value) & F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def decode_reason(value) -> Column:
     """Why a payload cannot be decoded: tombstone, encoding or syntax; null when it can."""
     v = col_of(value)
@@ -66,23 +54,6 @@ def decode_reason(value) -> Column:
             .when(F.json_object_keys(payload_text(v)).isNull(), F.lit("syntax")))
 
 
-def decode_fields(value, schema=DEAL_PAYLOAD_DDL) -> Column:
-    """Struct of the declared fields, null when the payload is not decodable."""
-    return F.when(decodable(value), F.from_json(payload_text(value), schema_of(schema)))
-
-
-def corrupt_text(value) -> Column:
-    """The payload as text when present but not decodable, else null."""
-    v = col_of(value)
-    return F.when(v.isNotNull() & ~decodable(v), utf8_text(v))
-
-
-def json_long_field(value, name: str) -> Column:
-    """A field read as a JSON integer, null for any other JSON type."""
-    return F.when(decodable(value),
-                  F.from_json(payload_text(value), f"`{name}` bigint").getField(name))
-
-
 def event_time_ts(text_field, millis_field) -> Column:
     """Event time from date-time text (UTC) or an epoch-millisecond number."""
     text = col_of(text_field)

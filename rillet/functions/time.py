@@ -39,8 +39,9 @@ def period_start(ms, period_ms: int) -> Column:
 
 
 def utc_day(ts) -> Column:
-    """UTC calendar date of a timestamp (the session clock is UTC)."""
-    return F.to_date(F.to_utc_timestamp(col_of(ts), "UTC"))
+    """UTC calendar date of a timestamp, from epoch milliseconds, so it does not
+    depend on the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_ms(ts) / F.lit(DAY_MS)).cast("int"))
 
 
 def window_ends(ms, length_ms: int, slide_ms: int) -> Column:

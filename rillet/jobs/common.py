@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.time import DAY_MS, epoch_ms
+from rillet.functions.time import utc_day
 from rillet.sources.tables import (KNOWN_KEYS_DDL, UNRESOLVED_DDL, history_source,
                                    read_table, table_path)
 
@@ -27,9 +27,8 @@ def unresolved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_of(ts) -> Column:
-    """UTC calendar date, computed from epoch milliseconds (independent of the
-    session time zone)."""
-    return F.date_from_unix_date(F.floor(epoch_ms(ts) / F.lit(DAY_MS)).cast("int"))
+    """UTC calendar date of a timestamp (independent of the session time zone)."""
+    return utc_day(ts)
 
 
 def history_columns(df: DataFrame, *extra: str) -> DataFrame:

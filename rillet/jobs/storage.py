@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.jobs.common import HISTORY_COLUMNS, day_of, history
 from rillet.operators.partitioning import DEFAULT_PARTITIONS, persist, repartition_even as spread
