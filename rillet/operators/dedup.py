@@ -6,8 +6,8 @@ key, so they bypass the join instead of piling into one shuffle partition.
 Idle-timeout dedup keeps a key's row when it is the key's first or arrives more
 than the timeout after the key's previous row; every row renews the timer.  It
 only needs each row's predecessor, which is found without gathering a key's rows
-into one task: rows are split into (key, time bucket) groups, and every group
-receives one *carry* row holding the last clock of the key's previous non-empty
+into one task: rows are split into (key, time bucket) groups (five minutes by
+default), and every group receives one *carry* row holding the last clock of the key's previous non-empty
 bucket (found on the small per-bucket aggregate).  A hot key is thus spread over
 as many tasks as it has buckets.
 """
@@ -21,7 +21,7 @@ from rillet.columns import KEY, SEQ, TS
 from rillet.functions.numeric import as_money
 from rillet.functions.time import epoch_us
 
-DEFAULT_BUCKET_S = 3600
+DEFAULT_BUCKET_S = 300
 
 
 # --------------------------------------------------------------------------------
