@@ -39,15 +39,18 @@ def build_session(app_name: str = "rillet", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, a new local folder is created and registered, which is
-    what a single-machine test session needs.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
+    neither is set, a single-machine (``local``) session gets a new local folder;
+    any other session must name a shared folder, since executors on other
+    machines cannot reach a local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors can reach")
         root = tempfile.mkdtemp(prefix="rillet-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
