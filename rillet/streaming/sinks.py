@@ -44,8 +44,11 @@ class ReplaySafeTable:
                 spark.catalog.createTable(name, path=path, source="parquet")
                 self.refresh()
             else:
-                (spark.createDataFrame([], full).write.format("parquet")
-                      .partitionBy(*self.partition_by).option("path", path).saveAsTable(name))
+                ddl = spark.createDataFrame([], full)._jdf.schema().toDDL()
+                parts = ", ".join(f"`{c}`" for c in self.partition_by)
+                spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({parts}) "
+                          f"LOCATION '{path}'")
+        self._fresh = True
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch, replacing whatever an earlier attempt of the same
@@ -56,6 +59,7 @@ class ReplaySafeTable:
         each task then writes files for a few neighbouring partitions instead of
         one file for every partition.
         """
+        self._fresh = False
         data_parts = [c for c in self.partition_by if c != TRIGGER]
         if data_parts:
             df = df.repartitionByRange(*[F.col(c) for c in data_parts], F.xxhash64(*df.columns))
@@ -67,19 +71,25 @@ class ReplaySafeTable:
             # catalog table see it while the stream runs.
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS "
                            f"PARTITION ({TRIGGER} = {int(batch_id)})")
+            self.spark.catalog.refreshTable(self.name)
+            self._fresh = True
 
     def refresh(self) -> None:
         """Register partitions written since the last refresh."""
         self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
+        self._fresh = True
 
     def read(self) -> DataFrame:
-        self.refresh()
+        if not self._fresh:
+            self.refresh()
         return self.spark.table(self.name)
 
     def written_before(self, batch_id: int) -> DataFrame:
         """Rows written by micro-batches with a smaller batch id (read by path, so
         rows of the running query are visible without a catalog refresh)."""
+        if int(batch_id) == 0:
+            return self.spark.createDataFrame([], self.spark.table(self.name).schema)
         try:
             df = self.spark.read.parquet(self.path)
         except Exception:
