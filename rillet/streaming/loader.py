@@ -15,7 +15,7 @@ first; otherwise the stores are joined with a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +38,18 @@ def _matches(store: DataFrame, batch_keys: DataFrame, small: bool) -> DataFrame:
 
 def load_new_keys(stream: DataFrame, key: str, order: Sequence[Column],
                   stores: Sequence[DataFrame], sink: ReplaySafeTable, keys: ReplaySafeTable,
-                  checkpoint: str, select: Sequence[str] | None = None) -> ReplaySafeTable:
+                  checkpoint: str, select: Sequence[str] | None = None,
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> ReplaySafeTable:
     """Run the loader over ``stream`` until caught up.
 
     ``stores`` are DataFrames with one string column of blocking keys.
+    ``prepare`` turns each raw micro-batch into keyed rows (decoding, say); it
+    runs on the micro-batch as a table, so it can use any batch operation.
     """
-    out_cols = list(select) if select else [c for c in stream.columns]
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
+        out_cols = list(select) if select else batch.columns
         rows = batch.where(F.col(key).isNotNull())
         with persisted(rows) as rows:
             batch_keys = rows.select(F.col(key).alias("_bk")).distinct()
