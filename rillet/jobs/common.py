@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.functions.time import utc_day
 from rillet.sources.tables import (KNOWN_KEYS_DDL, UNRESOLVED_DDL, history_source,
