@@ -26,6 +26,9 @@ from rillet.functions.time import epoch_us
 
 STATE_SCHEMA = "keys array<string>, lasts array<bigint>, null_last bigint"
 BUCKET = "_bucket"
+# Key hash buckets.  Part of the state's identity: keep it fixed across restarts
+# of one checkpoint, whatever the session's shuffle settings.
+DEFAULT_BUCKETS = 256
 
 
 def _state_fn(key_col: str, timeout_us: int, seq: str, out_cols: list[str]):
@@ -96,12 +99,13 @@ def idle_dedup_stream(df: DataFrame, key: str, timeout_s: float, clock: str, seq
                       watermark_delay_s: float | None = None, buckets: int | None = None) -> DataFrame:
     """Streaming idle-timeout dedup of ``df`` by ``key`` (null keys share one key).
 
-    ``watermark_delay_s`` defaults to the timeout; ``buckets`` (key hash buckets,
-    default four per shuffle partition) trades calls for state per call.
+    ``watermark_delay_s`` defaults to the timeout.  ``buckets`` (key hash buckets)
+    trades Python calls for state per call; it must stay the same for every run
+    of one checkpoint.
     """
     timeout_us = int(round(timeout_s * 1_000_000))
     delay = timeout_s if watermark_delay_s is None else watermark_delay_s
-    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or DEFAULT_BUCKETS
     out_cols = list(df.columns)
     staged = (df.withColumn("_t_us", epoch_us(clock))
                 .withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n)))

@@ -97,7 +97,13 @@ def test_idle_dedup_stream_small_case_with_restart(spark, scratch):
     _write_trigger_files(folder, IDLE_FILES[:3])
     run()
     _write_trigger_files(folder, IDLE_FILES, start=3)
-    assert sorted(r["id"] for r in run().collect()) == [1, 3, 9]
+    # The restart runs with other shuffle settings; the keyed state must still be found.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        assert sorted(r["id"] for r in run().collect()) == [1, 3, 9]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_bus_streams_resume_after_a_stop(spark, data_dir, scratch):
