@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rillet.jobs.common import HISTORY_COLUMNS, day_of, history
-from rillet.operators.partitioning import DEFAULT_PARTITIONS, persist, repartition_even as spread
+from rillet.jobs.streams import StreamJob, history_stream
+from rillet.operators.partitioning import DEFAULT_PARTITIONS, persisted, storage_level
+from rillet.operators.partitioning import repartition_even as spread
 from rillet.session import new_run_dir
+from rillet.streaming.sinks import run_available
 from rillet.sources.tables import TRADE_EVENTS_DDL, read_history_source as _read_history_source
 
 SINK_FOLDER_DDL = TRADE_EVENTS_DDL + ", ingest_date date"
@@ -39,9 +43,25 @@ SELECT *, CAST(ingest_time AT TIME ZONE 'UTC' AS DATE) AS ingest_date FROM trade
 """
 
 
-def persist_batches(spark: SparkSession, root: str, level: str = "MEMORY_AND_DISK_SER") -> DataFrame:
-    """The history cached at a named storage level; an unknown name fails at once."""
-    return persist(history(spark, root).select(*HISTORY_COLUMNS), level)
+def persist_batches(spark: SparkSession, root: str, level: str = "MEMORY_AND_DISK_SER",
+                    work_dir: str | None = None) -> DataFrame:
+    """Stream the history and cache each micro-batch at a named storage level
+    while two later steps reuse it (the sink write and a per-batch row count),
+    then release it; returns the sink table.  An unknown level name fails before
+    the stream starts."""
+    storage_level(level)
+    job = StreamJob(spark, "persist", work_dir)
+    source = history_stream(spark, root).select(*HISTORY_COLUMNS)
+    table = job.table("rows", source.schema)
+    counts = job.table("batch_counts", StructType([StructField("rows", LongType())]))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch, level) as cached:
+            table.write(cached, batch_id)
+            counts.write(cached.groupBy().count().withColumnRenamed("count", "rows"), batch_id)
+
+    run_available(source.writeStream.foreachBatch(each_batch), job.checkpoint())
+    return table.read().select(*HISTORY_COLUMNS)
 
 
 PERSIST_BATCHES_SQL = "SELECT * FROM trade_events"
