@@ -4,8 +4,10 @@
 micro-batch with the same batch id.  A :class:`ReplaySafeTable` therefore writes
 every micro-batch into partitions tagged with its batch id, overwriting only
 those partitions, so a replayed micro-batch replaces what it wrote before and
-never duplicates it.  The files live under a caller-chosen folder and are
-registered as a catalog table.
+never duplicates it.  (A replay reads the same source offsets, so it writes the
+same rows into the same partitions; dynamic overwrite replaces exactly those.)
+The files live under a caller-chosen folder and are registered as a catalog
+table.
 """
 
 from __future__ import annotations
