@@ -52,3 +52,22 @@ def test_window_membership_matches_definition(spark, length, slide):
         for i, _ in got:
             per_row[i] = per_row.get(i, 0) + 1
         assert set(per_row.values()) == {length // slide}
+
+
+def test_escaped_keys_never_collide(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from rillet.operators.keys import key_by
+
+    part = st.one_of(st.none(), st.text(alphabet="ab#\\N ", max_size=4), st.just("null"))
+    pairs = st.lists(st.tuples(part, part), min_size=2, max_size=40, unique=True)
+
+    @settings(max_examples=15, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "a string, b string")
+        keys = [r["_key"] for r in key_by(df, ["a", "b"]).collect()]
+        assert len(set(keys)) == len(rows)
+
+    check()
