@@ -151,11 +151,17 @@ FROM trade_events
 
 
 def nfc(col):
-    """Unicode NFC form of a text column (null stays null), Arrow-batched: Spark
-    has no built-in Unicode normalisation."""
+    """Unicode NFC form of a text column (null stays null).
+
+    Spark has no built-in Unicode normalisation, so an Arrow-batched pandas UDF
+    does it; ASCII text is already in NFC, so only non-ASCII values are sent to
+    Python (the others travel as nulls and are taken back as they are).
+    """
     def nfc_texts(s: pd.Series) -> pd.Series:
         return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
-    return F.pandas_udf(nfc_texts, "string")(col)
+    col = F.col(col) if isinstance(col, str) else col
+    needs = F.when(col.rlike(r"[^\x00-\x7F]"), col)
+    return F.coalesce(F.pandas_udf(nfc_texts, "string")(needs), col)
 
 
 def map_rows_normalize(spark: SparkSession, root: str) -> DataFrame:
