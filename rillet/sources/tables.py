@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.columns import SEQ, TS
 
@@ -58,9 +59,16 @@ def stream_files(spark: SparkSession, path: str, schema,
 
 
 def with_clock(df: DataFrame, clock: str, sequence) -> DataFrame:
-    """Name the clock and tie-breaker columns of a source as ``_ts`` and ``_seq``."""
+    """Name the clock and tie-breaker columns of a source as ``_ts`` and ``_seq``.
+
+    A wall-clock column (``timestamp_ntz``) is read as a UTC instant (sessions run
+    on UTC), since epoch arithmetic and watermarks need instants.
+    """
     seq = F.col(sequence) if isinstance(sequence, str) else sequence
-    return df.withColumn(TS, F.col(clock)).withColumn(SEQ, seq)
+    ts = F.col(clock)
+    if isinstance(df.schema[clock].dataType, T.TimestampNTZType):
+        ts = ts.cast("timestamp")
+    return df.withColumn(TS, ts).withColumn(SEQ, seq)
 
 
 def history_source(spark: SparkSession, path: str, *, stream: bool = False,
