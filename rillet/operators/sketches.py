@@ -67,24 +67,44 @@ def exact_percentiles(df: DataFrame, keys: list[str], column: str, probs: dict[s
     smallest value with at least ``p`` of the group at or below it (rank
     ``ceil(p * n)``), plus the group size ``n``.
 
-    Values are first counted per (group, value) with map-side combine; a running
-    sum over each group's distinct values, ordered, then finds the ranks.  Only
-    distinct values of a group meet in one task, and that step sorts (and spills)
-    rather than holding them in one in-memory buffer.  Ranks use exact integer
-    arithmetic on the probability's fraction.
+    Values are first counted per (group, value) with map-side combine.  The
+    running count over each group's ordered values is then computed without
+    gathering a group: the counts are range-partitioned by (group, value) and
+    checkpointed, each partition sums its share per group, and those small
+    per-partition totals give every partition its starting count.  Ranks use
+    exact integer arithmetic on the probability's fraction.
     """
     from fractions import Fraction
 
+    from rillet.session import work_root
+
+    spark = df.sparkSession
     counts = df.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(
         F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_root(spark)
+    ordered = (counts.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in keys],
+                                         F.col(column).asc())
+               .withColumn("_pid", F.spark_partition_id())
+               .checkpoint(eager=True))
+    local = Window.partitionBy("_pid", *keys).orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ordered.withColumn("_local", F.sum("_c").over(local))
+    totals = ordered.groupBy("_pid", *keys).agg(F.sum("_c").alias("_part"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    cum = counts.withColumn("_cum", F.sum("_c").over(run)).withColumn("_n", F.sum("_c").over(whole))
+    offsets = (totals.withColumn("_before", F.coalesce(F.sum("_part").over(before), F.lit(0)))
+                     .withColumn("_n", F.sum("_part").over(whole)).drop("_part"))
+    if offsets.count() <= 2_000_000:
+        offsets = F.broadcast(offsets)
+    cond = [with_local["_pid"] == offsets["_pid"],
+            *[with_local[k].eqNullSafe(offsets[k]) for k in keys]]
+    cum = with_local.join(offsets, cond).select(
+        *[with_local[k] for k in keys], with_local[column],
+        (F.col("_before") + F.col("_local")).alias("_cum"), F.col("_n"))
     picks = []
     for name, p in probs.items():
         frac = Fraction(str(p)).limit_denominator(1_000_000)
-        rank = (F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1)) \
-            .cast("bigint") / F.lit(frac.denominator)
-        rank = F.floor(rank)
+        rank = F.floor((F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1))
+                       .cast("bigint") / F.lit(frac.denominator))
         picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(column))).alias(name))
     return cum.groupBy(*keys).agg(F.max("_n").alias("n"), *picks)

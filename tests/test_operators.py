@@ -233,3 +233,27 @@ def test_repartition_even_is_exact_under_skew(spark):
     with pytest.raises(ValueError):
         storage_level("MEMORY_SOMETIMES")
     assert storage_level("memory_and_disk_ser") is not None
+
+
+def test_exact_percentiles_match_nearest_rank_across_partitions(spark):
+    import math
+    import random
+
+    from rillet.operators.sketches import exact_percentiles
+
+    rng = random.Random(7)
+    rows = [("hot", rng.randrange(0, 500)) for _ in range(3000)] + \
+           [("cold", rng.randrange(-50, 50)) for _ in range(7)] + [("cold", None)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {r["g"]: (r["n"], r["p50"], r["p99"], r["top"]) for r in
+               exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99, "top": 1.0}).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for g in ("hot", "cold"):
+        values = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(values)
+        want = (n, values[math.ceil(0.5 * n) - 1], values[math.ceil(0.99 * n) - 1], values[-1])
+        assert got[g] == want, (g, got[g], want)
