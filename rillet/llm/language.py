@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,6 +171,22 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                     predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_known_languages(docs: DataFrame, network: ByteNetwork, least_score: float = 0.35) -> DataFrame:
+    """Rows of ``docs`` whose text is in one of the network's languages.
+
+    Texts that are null, have no letter or fit every language equally badly go.  A
+    null ``lang`` gets the predicted one; all other columns stay.
+    """
+    @F.pandas_udf("lang string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([network.predict(t) for t in texts], columns=["lang", "score"])
+
+    # Not deterministic for the optimizer, so that it runs once for the filter and the column.
+    return (docs.withColumn("_found", predict.asNondeterministic()(F.col("text")))
+            .where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least_score))
+            .withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found"))
+
+
 def fold(folds: int):
     """A document's fold, from a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

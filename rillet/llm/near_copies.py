@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.graph import components
-from rillet.llm.tables import map_rows, read_table, stash
+from rillet.llm.tables import join_small, map_rows, read_table, stash
 from rillet.llm.words import blank_words, shingles
 
 COORDINATES = 32
@@ -106,7 +106,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                     .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), "classes")
     least_equal = match_threshold(percent / 100)
     posts = stash(_proposals(classes, least_equal), "postings")
-    sets = stash(map_rows(docs.join(posts.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"),
+    proposed = stash(posts.select(F.col("rep").alias("doc_id")).distinct(), "proposed")
+    sets = stash(map_rows(join_small(docs, proposed, "left_semi").dropDuplicates(["doc_id"]),
                           _set_maker(shingle_words), "doc_id long, found array<long>"), "shingle-sets")
     signatures = classes.select("rep", "signature")
 

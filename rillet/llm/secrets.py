@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,19 +131,21 @@ def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, formats: SecretFormats, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every credential in ``text`` replaced; all other rows and columns stay."""
-    @F.udf("string")
-    def masked(text):
+    def masked(text: str | None) -> str | None:
         if text is None:
             return None
         out, at = [], 0
         for span in formats.spans(text):
-            if span["end"] > at:
-                if span["start"] >= at:
-                    out += [text[at:span["start"]], mask]
-                at = span["end"]
+            if span["start"] >= at:
+                out += [text[at:span["start"]], mask]
+            at = max(at, span["end"])
         return "".join(out) + text[at:]
 
-    return docs.withColumn("text", masked(F.col("text")))
+    @F.pandas_udf("string")
+    def mask_all(texts: pd.Series) -> pd.Series:
+        return pd.Series([masked(t) for t in texts], dtype=object)
+
+    return docs.withColumn("text", mask_all(F.col("text")))
 
 
 def _joined(spans: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rillet.session import new_run_dir
 
@@ -46,3 +47,17 @@ def map_rows(df: DataFrame, fn: Callable[[dict], list], schema: str, per_call: i
                     [pa.array(c, t.type) for c, t in zip(columns, arrow, strict=True)], schema=arrow)
 
     return df.mapInArrow(run, parsed)
+
+
+#: Rows of up to two numbers that may go to every executor (about 32 MB).
+BROADCAST_ROWS = 1_000_000
+
+
+def join_small(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Joins wide rows with narrow ones on ``doc_id``.
+
+    ``ids`` holds ``doc_id`` and at most one more number.  It is counted first and
+    sent to every executor if it is small, so the texts stay where they are; else
+    both sides are shuffled.
+    """
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", how)
