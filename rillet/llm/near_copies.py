@@ -5,10 +5,12 @@ from __future__ import annotations
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.blocks import link_groups, matrix
 from rillet.llm.graph import components
 from rillet.llm.tables import join_small, map_rows, read_table, stash
 from rillet.llm.words import blank_words, shingles
@@ -72,13 +74,43 @@ def _proposals(signed: DataFrame, least_equal: int) -> DataFrame:
             .select("rep", "at", "value"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity threshold."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("found").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("found").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
+def _meet(least_equal: int):
+    """Which members of a posting list agree in enough coordinates."""
+    def alike(members: pa.Table) -> np.ndarray:
+        values = matrix(members["signature"], COORDINATES)
+        equal = np.zeros((len(values), len(values)), np.uint8)
+        for column in values.T:
+            equal += column[:, None] == column
+        return equal >= least_equal
+
+    return alike
+
+
+def _similar(percent: int, columns: int = 4096):
+    """Which members reach the similarity threshold on their full sets.
+
+    Common shingles are counted by a product of membership matrices, over a few
+    thousand shingles at a time.  Shingles of one member only cannot be common.
+    """
+    def alike(members: pa.Table) -> np.ndarray:
+        found = members["found"].combine_chunks()
+        sizes = np.diff(found.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        _, place, count = np.unique(found.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = count[place] > 1
+        new = np.cumsum(count > 1) - 1
+        owner, place = owner[shared], new[place[shared]]
+        order = np.argsort(place, kind="stable")
+        owner, place = owner[order], place[order]
+        common = np.zeros((len(sizes), len(sizes)), np.float32)
+        for at in range(0, int(place[-1]) + 1 if len(place) else 0, columns):
+            lo, hi = np.searchsorted(place, (at, at + columns))
+            part = np.zeros((len(sizes), min(columns, int(place[-1]) + 1 - at)), np.float32)
+            part[owner[lo:hi], place[lo:hi] - at] = 1
+            common += part @ part.T
+        return 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+
+    return alike
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -92,12 +124,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     counts as one shingle.  Rows without doc_id get no component and are kept.
 
     Texts with equal shingle sets become one class first.  Classes are posted under
-    each (coordinate, value) of their MinHash signature; classes that meet in
-    enough coordinates are compared on full sets.  Each posting list is first
-    compared with its smallest member, which joins a large group of copies in
-    linear time; only members still in different components are then paired.
-    Links between classes are found with probability 1 - ``MISS_CHANCE`` at least,
-    and none is below the threshold.
+    each (coordinate, value) of their MinHash signature, and the members of a posting
+    list that agree in enough coordinates form a family.  The full sets are compared
+    within each family.  Both comparisons run in blocks of bounded size.  Links
+    between classes are found with probability 1 - ``MISS_CHANCE`` at least, and none
+    is below the threshold.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stash(map_rows(docs, _signer(shingle_words),
@@ -106,26 +137,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                     .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), "classes")
     least_equal = match_threshold(percent / 100)
     posts = stash(_proposals(classes, least_equal), "postings")
-    proposed = stash(posts.select(F.col("rep").alias("doc_id")).distinct(), "proposed")
-    sets = stash(map_rows(join_small(docs, proposed, "left_semi").dropDuplicates(["doc_id"]),
-                          _set_maker(shingle_words), "doc_id long, found array<long>"), "shingle-sets")
-    signatures = classes.select("rep", "signature")
-
-    heads = posts.groupBy("at", "value").agg(F.min("rep").alias("b"))
-    stars = (posts.join(heads, ["at", "value"]).where("rep <> b").select(F.col("rep").alias("a"), "b").distinct())
-    links = stash(_confirmed(_alike(stars, signatures, least_equal), sets, percent), "links")
-    grouped = components(links)
-
-    member = (posts.join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
-              .withColumn("group", F.coalesce("component_id", "rep")).select("rep", "at", "value", "group"))
-    mixed = member.groupBy("at", "value").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-    open_ = stash(member.join(mixed.select("at", "value"), ["at", "value"]).join(signatures, "rep"), "open-postings")
-    one, two = open_.alias("one"), open_.alias("two")
-    rest = (one.join(two, (F.col("one.at") == F.col("two.at")) & (F.col("one.value") == F.col("two.value"))
-                     & (F.col("one.group") < F.col("two.group"))
-                     & (_equal_coordinates("one.signature", "two.signature") >= least_equal))
-            .select(F.col("one.rep").alias("a"), F.col("two.rep").alias("b")).distinct())
-    grouped = components(links.union(_confirmed(rest, sets, percent)))
+    members = posts.join(classes.select("rep", "signature"), "rep").withColumnRenamed("rep", "id")
+    families = stash(components(link_groups(members, ["at", "value"], _meet(least_equal)))
+                     .select(F.col("node").alias("doc_id"), F.col("component_id").alias("family")), "families")
+    sets = map_rows(join_small(docs, families.select("doc_id"), "left_semi").dropDuplicates(["doc_id"]),
+                    _set_maker(shingle_words), "doc_id long, found array<long>")
+    compared = stash(sets.join(families, "doc_id").withColumnRenamed("doc_id", "id"), "shingle-sets")
+    grouped = components(link_groups(compared, ["family"], _similar(percent)))
 
     of_class = (classes.select("set_key", "rep").join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
                 .select("set_key", F.coalesce("component_id", "rep").alias("component_id")))
@@ -134,17 +152,6 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _equal_coordinates(x: str, y: str):
-    return F.aggregate(F.zip_with(x, y, lambda p, q: (p == q).cast("int")), F.lit(0), lambda s, v: s + v)
-
-
-def _alike(pairs: DataFrame, signatures: DataFrame, least_equal: int) -> DataFrame:
-    """Pairs with at least ``least_equal`` equal signature coordinates."""
-    left = signatures.select(F.col("rep").alias("a"), F.col("signature").alias("x"))
-    right = signatures.select(F.col("rep").alias("b"), F.col("signature").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(_equal_coordinates("x", "y") >= least_equal).select("a", "b")
-
-
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near copies among all documents, on two-word shingles at a similarity of 0.8."""
     return near_copies(read_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
