@@ -50,18 +50,31 @@ def link_groups(members: DataFrame, group: list[str], alike: Callable[[pa.Table]
               .withColumn("block", F.xxhash64(*group, F.least("part", "other"), F.greatest("part", "other")))
               .drop(*group, "parts", "part", "other"))
 
+    def link(table: pa.Table) -> dict[str, np.ndarray]:
+        ids = table["id"].to_numpy()
+        one, two = forest(alike(table)) if len(table) > 1 else (slice(0), slice(0))
+        return {"a": ids[one], "b": ids[two]}
+
+    return map_blocks(placed, link, "a long, b long")
+
+
+def map_blocks(rows: DataFrame, fn: Callable[[pa.Table], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """Runs ``fn`` over all rows of each ``block`` (a long), many blocks to a task.
+
+    ``fn`` gets an Arrow table and returns equally long columns.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        a, b = [], []
+        done: list[dict[str, np.ndarray]] = []
 
         def close() -> None:
-            table = pa.Table.from_batches(waiting)
+            done.append(fn(pa.Table.from_batches(waiting)))
             waiting.clear()
-            if len(table) > 1:
-                ids = table["id"].to_numpy()
-                one, two = forest(alike(table))
-                a.extend(ids[one].tolist())
-                b.extend(ids[two].tolist())
+
+        def out() -> pa.RecordBatch:
+            joined = {k: np.concatenate([d[k] for d in done]) for k in done[0]}
+            done.clear()
+            return pa.RecordBatch.from_pydict(joined)
 
         last = None
         for batch in batches:
@@ -74,14 +87,13 @@ def link_groups(members: DataFrame, group: list[str], alike: Callable[[pa.Table]
                     close()
                 waiting.append(batch.slice(start, end - start))
                 last = blocks[start]
-            if a:
-                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-                a, b = [], []
+            if done:
+                yield out()
         if waiting:
             close()
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            yield out()
 
-    return placed.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, schema)
 
 
 def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:

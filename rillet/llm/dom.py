@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from math import log1p
 
 import numpy as np
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_PART = re.compile(r"[a-z]+")
+_PART, _HUMP = re.compile(r"[a-z]+"), re.compile(r"([a-z])([A-Z])")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button title canvas math".split())
@@ -37,7 +39,6 @@ class Node:
     depth: int
     tokens: tuple[str, ...] = ()
     hidden: bool = False
-    hosts: bool = False
     children: list[int] = field(default_factory=list)
 
 
@@ -100,8 +101,8 @@ def parse(html: str) -> Page:
         elif tag not in INLINE and tag not in HIDDEN:
             texts.append((BREAK, ""))
         values = " ".join(v for _, v in _ATTRIBUTE.findall(m[3])) if "=" in m[3] else ""
-        node = Node(tag, parent, nodes[parent].depth + 1, tuple(_PART.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower())),
-                    hide(tag, parent, m[3]))
+        tokens = tuple(_PART.findall(_HUMP.sub(r"\1 \2", values).lower())) if values else ()
+        node = Node(tag, parent, nodes[parent].depth + 1, tokens, hide(tag, parent, m[3]))
         nodes[parent].children.append(len(nodes))
         nodes.append(node)
         if tag in RAW:
@@ -143,12 +144,12 @@ def features(page: Page, found: list[tuple[int, str]], tag_odds: dict[str, float
     """One row per element: subtree densities, attribute tokens, depth and siblings."""
     nodes = page.nodes
     n = len(nodes)
-    text, linked, marks, prose, size = (np.zeros(n) for _ in range(5))
-    links = np.zeros(n)
+    # Plain lists: most pages have a few dozen elements.
+    text, linked, marks, prose, size, links = ([0] * n for _ in range(6))
     in_link = [False] * n
     for i, node in enumerate(nodes):
         in_link[i] = node.tag == "a" or (i > 0 and in_link[node.parent])
-        links[i] = node.tag == "a"
+        links[i] = int(node.tag == "a")
         size[i] = 1
     for at, piece in found:
         text[at] += len(piece)
@@ -158,20 +159,28 @@ def features(page: Page, found: list[tuple[int, str]], tag_odds: dict[str, float
     for at, piece in page.texts:
         if at != BREAK and in_link[at] and not nodes[at].hidden:
             linked[at] += len(piece)
-    for i in range(n - 1, 0, -1):
-        above = nodes[i].parent
-        for column in (text, linked, marks, prose, size, links):
-            column[above] += column[i]
-    out = np.zeros((n, len(FEATURES)))
+    place, alike = [1] * n, [1] * n
+    for i in range(n - 1, -1, -1):
+        if i:
+            above = nodes[i].parent
+            text[above] += text[i]
+            linked[above] += linked[i]
+            marks[above] += marks[i]
+            prose[above] += prose[i]
+            size[above] += size[i]
+            links[above] += links[i]
+        if below := nodes[i].children:
+            kinds = Counter([nodes[c].tag for c in below])
+            for at, c in enumerate(below, 1):
+                place[c], alike[c] = at / (len(below) + 1), kinds[nodes[c].tag]
+    rows, own, worst = [], [0.0] * n, [0.0] * n
     for i, node in enumerate(nodes):
         above = max(node.parent, 0)
-        odds = [token_odds[t] for t in node.tokens if t in token_odds]
-        own = sum(odds)
-        siblings = nodes[above].children
-        place = (siblings.index(i) + 1) / (len(siblings) + 1) if i and len(siblings) < 500 else 0.5
-        alike = sum(nodes[s].tag == node.tag for s in siblings) if len(siblings) < 500 else 500
-        out[i] = (tag_odds.get(node.tag, 0.0), own, min([out[above][2], *odds, tag_odds.get(node.tag, 0.0)]) if i else 0.0, node.depth,
-                  np.log1p(text[i]), text[i] / max(text[0], 1), text[i] / max(text[above], 1), links[i],
-                  linked[i] / max(text[i], 1), size[i] / (text[i] + 1), len(node.children), place, alike,
-                  marks[i] / (text[i] + 1), prose[i] / max(text[i], 1), out[above][0])
-    return out
+        own[i] = tag_odds.get(node.tag, 0.0)
+        odds = [token_odds[t] for t in node.tokens if t in token_odds] if node.tokens else []
+        worst[i] = min(worst[above], own[i], *odds) if i else 0.0
+        length = text[i]
+        rows.append((own[i], sum(odds), worst[i], node.depth, log1p(length), length / max(text[0], 1), length / max(text[above], 1),
+                     links[i], linked[i] / max(length, 1), size[i] / (length + 1), len(node.children), place[i], alike[i],
+                     marks[i] / (length + 1), prose[i] / max(length, 1), own[above]))
+    return np.array(rows, float)

@@ -17,7 +17,7 @@ from rillet.llm.dom import Page, blocks, features, parse
 from rillet.llm.tables import map_rows, read_table
 
 #: Pages that are composed to train on.
-TRAINING_PAGES = 1500
+TRAINING_PAGES = 1000
 
 #: Parts that training pages are composed from: element and attribute, by role.
 ARTICLES = ("<article>", "<main>", '<div class="post-content">', '<div id="content">', '<div class="entry-content article-body">',
@@ -211,7 +211,7 @@ def extract_main_text(pages: DataFrame, model: MainTextModel) -> DataFrame:
         return [rows["page_id"], rows["url"], model.extract(rows["html"])]
 
     return (map_rows(pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                                  F.col("html").cast("string").alias("html")), extract, "page_id long, url string, text string", 32)
+                                  F.col("html").cast("string").alias("html")), extract, "page_id long, url string, text string", 128)
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
