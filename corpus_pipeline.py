@@ -48,7 +48,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the number of copies it takes of each."""
     taken = stash(mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")), "mix")
-    return join_small(docs, taken, "inner")
+    return join_small(docs.drop("copies"), taken, "inner")
 
 
 STAGES = [
