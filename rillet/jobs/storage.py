@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rillet.columns import BATCH
+from rillet.functions.time import HOUR_MS, epoch_ms, period_end
 from rillet.jobs.common import HISTORY_COLUMNS, day_of, history
 from rillet.jobs.streams import StreamJob, history_stream
 from rillet.operators.partitioning import DEFAULT_PARTITIONS, persisted, storage_level
@@ -68,9 +70,10 @@ PERSIST_BATCHES_SQL = "SELECT * FROM trade_events"
 
 
 def repartition_even(spark: SparkSession, root: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """The history spread over ``n`` partitions (default 4) whose sizes differ by
-    at most one row, whatever the key skew."""
-    return spread(history(spark, root).select(*HISTORY_COLUMNS), n)
+    """The history spread over ``n`` partitions (default 4) so that the rows of every
+    hourly batch differ by at most one between partitions, whatever the key skew."""
+    rows = history(spark, root).select(*HISTORY_COLUMNS, period_end(epoch_ms("ingest_time"), HOUR_MS).alias(BATCH))
+    return spread(rows, n, BATCH).drop(BATCH)
 
 
 REPARTITION_EVEN_SQL = "SELECT * FROM trade_events"

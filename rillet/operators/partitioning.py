@@ -57,22 +57,6 @@ def persisted(df: DataFrame, level: str = "MEMORY_AND_DISK"):
         cached.unpersist()
 
 
-def _partition_tokens(spark: SparkSession, n: int) -> list[int]:
-    """For each target partition ``p`` a long whose hash partition is ``p``.
-
-    Spark's hash partitioning sends value ``v`` to ``pmod(hash(v), n)``; the
-    smallest such value per partition is found by Spark itself (``n`` rows reach
-    the driver).
-    """
-    probe = (spark.range(0, 64 * n + 1024)
-             .select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
-             .groupBy("p").agg(F.min("id").alias("id")).collect())
-    tokens = {r["p"]: r["id"] for r in probe}
-    if len(tokens) != n:
-        raise RuntimeError("could not find a token for every partition")
-    return [tokens[p] for p in range(n)]
-
-
 def repartition_even(df: DataFrame, n: int = DEFAULT_PARTITIONS, batch: str = BATCH) -> DataFrame:
     """Spread rows over ``n`` partitions so that, within each batch, partition
     sizes differ by at most one row whatever the key skew.
@@ -85,13 +69,10 @@ def repartition_even(df: DataFrame, n: int = DEFAULT_PARTITIONS, batch: str = BA
     n = int(n)
     if n <= 0:
         raise ValueError("number of partitions must be positive")
-    spark = df.sparkSession
     groups = [batch] if batch in df.columns else []
     # Any order spreads a batch over all range partitions; a row hash needs no sort key.
     numbered = number_rows(df, groups, [F.xxhash64(*df.columns).asc()], pos="_pos")
-    tokens = F.array(*[F.lit(t).cast("bigint") for t in _partition_tokens(spark, n)])
-    target = F.element_at(tokens, (F.pmod(F.col("_pos") - 1, F.lit(n)) + 1).cast("int"))
-    return numbered.repartition(n, target.alias("_slot")).drop("_pos")
+    return numbered.repartitionById(n, F.pmod(F.col("_pos") - 1, F.lit(n)).cast("int")).drop("_pos")
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:

@@ -1,115 +1,66 @@
-"""Idle-timeout deduplication on a stream with keyed state.
+"""Idle-timeout deduplication on a stream.
 
-A key's row is emitted when it is the key's first or arrives more than the
-timeout after the key's previous row; every row renews the timer, emitted or
-not.  The state of a key is only its last-seen clock.
+A key's row is kept when it is the key's first or comes more than the timeout after
+the key's previous row; every row renews the timer, kept or not.  So the kept rows
+are the first rows of the key's bursts.
 
-Python state functions are called once per group and trigger, so keys are
-grouped into hash buckets: one call judges all rows of a bucket's keys in a
-micro-batch with vectorised numpy, and the bucket's state holds the last-seen
-clock of each of its keys that is still within the timeout.  Keys idle past the
-timeout are dropped from the state: any later row of such a key is new anyway.
-Rows older than the watermark are late and dropped by Spark before the state
-function, so the watermark delay bounds how far out of order rows may arrive and
-still be judged in clock order.
+Each micro-batch writes the first row of every burst it sees, with the clock of the
+burst's last row.  Bursts that turn out to touch are merged when the table is read,
+which makes the result independent of how rows are cut into micro-batches and of the
+order in which they arrive: a late row may start, extend or join bursts.  Nothing is
+held in a state store, and keys that are idle cost nothing but their kept rows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructType
 
 from rillet.functions.time import epoch_us
+from rillet.streaming.sinks import TRIGGER, ReplaySafeTable, run_available
 
-STATE_SCHEMA = "keys array<string>, lasts array<bigint>, null_last bigint"
-BUCKET = "_bucket"
-# Key hash buckets.  Part of the state's identity: keep it fixed across restarts
-# of one checkpoint, whatever the session's shuffle settings.
-DEFAULT_BUCKETS = 256
+LAST = "_last_us"
+# Bursts are found per key and stretch of this length, so a hot key is spread over tasks.
+STRETCH_US = 6 * 3600 * 1_000_000
 
 
-def _state_fn(key_col: str, timeout_us: int, seq: str, out_cols: list[str]):
-    """The state function; everything it calls is defined inside it, so it travels
-    to Python workers by value."""
+def burst_schema(schema: StructType) -> StructType:
+    """Columns of the table that bursts are written to."""
+    return StructType([*schema.fields]).add(LAST, LongType())
 
-    def judge(keys: pd.Series, t: np.ndarray, seq: np.ndarray, known: dict, null_last,
-              timeout_us: int):
-        """Rows to keep, and last-seen clocks after them, for one batch of rows.
 
-        ``known`` maps keys to their last-seen clock from earlier batches and
-        ``null_last`` is the null key's.  Returns (keep mask in input order,
-        {key: last}, null_last).
-        """
-        codes, uniques = pd.factorize(keys, use_na_sentinel=False)
-        order = np.lexsort((seq, t, codes))
-        c, ts = codes[order], t[order]
-        prior = np.array([null_last if (u is None or (isinstance(u, float) and np.isnan(u)))
-                          else known.get(u) for u in uniques], dtype="float64")
-        prev = np.empty(len(ts), dtype="float64")
-        prev[0] = np.nan
-        prev[1:] = np.where(c[1:] == c[:-1], ts[:-1], np.nan)
-        prev = np.fmax(prev, prior[c])
-        keep_sorted = np.isnan(prev) | (ts - np.nan_to_num(prev) > timeout_us)
-        keep = np.empty(len(ts), dtype=bool)
-        keep[order] = keep_sorted
-        last = np.fmax(pd.Series(ts).groupby(c).max().reindex(range(len(uniques))).to_numpy(), prior)
-        new_known, new_null = dict(known), null_last
-        for u, v in zip(uniques, last):
-            if u is None or (isinstance(u, float) and np.isnan(u)):
-                new_null = int(v)
-            else:
-                new_known[u] = int(v)
-        return keep, new_known, new_null
+def burst_starts(rows: DataFrame, key: str, timeout_us: int, clock: str, seq: str) -> DataFrame:
+    """The first row of every burst, with the clock of the burst's last row."""
+    t = F.col("_t")
+    stretch = Window.partitionBy(key, "_stretch")
+    order = stretch.orderBy("_t", seq)
+    after = F.lead("_t").over(order)
+    # Walking back from a burst's last row, the nearest end at or after each row is its burst's.
+    ends = F.when(after.isNull() | (after - t > timeout_us), t)
+    before = F.lag("_t").over(order)
+    return (rows.withColumn("_t", epoch_us(clock)).withColumn("_stretch", F.floor(t / STRETCH_US))
+            .withColumn("_end", ends).withColumn("_start", before.isNull() | (t - before > timeout_us))
+            .withColumn(LAST, F.first("_end", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing)))
+            .where("_start").select(*rows.columns, LAST))
 
-    def fn(bucket, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        known, null_last = {}, None
-        if state.exists:
-            keys, lasts, null_last = state.get
-            known = dict(zip(keys or [], lasts or []))
-        keep, known, null_last = judge(pdf[key_col], pdf["_t_us"].to_numpy(dtype=np.int64),
-                                       pdf[seq].to_numpy(), known, null_last, timeout_us)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        known = {k: v for k, v in known.items() if v + timeout_us >= watermark_us}
-        if null_last is not None and null_last + timeout_us < watermark_us:
-            null_last = None
-        newest = max([*known.values(), *([null_last] if null_last is not None else [])], default=None)
-        if newest is None:
-            state.remove()
-        else:
-            state.update((list(known.keys()), list(known.values()), null_last))
-            state.setTimeoutTimestamp(max((newest + timeout_us) // 1000 + 1,
-                                          state.getCurrentWatermarkMs() + 1))
-        kept = pdf.loc[keep, out_cols]
-        if not kept.empty:
-            yield kept
 
-    return fn
+def merge_bursts(bursts: DataFrame, key: str, timeout_us: int, clock: str, seq: str) -> DataFrame:
+    """The first rows of the bursts that remain when touching ones are joined."""
+    earlier = Window.partitionBy(key).orderBy("_t", seq, TRIGGER).rowsBetween(Window.unboundedPreceding, -1)
+    return (bursts.withColumn("_t", epoch_us(clock)).withColumn("_reach", F.max(LAST).over(earlier))
+            .where(F.col("_reach").isNull() | (F.col("_t") - F.col("_reach") > timeout_us))
+            .drop("_t", "_reach", LAST, TRIGGER))
 
 
-def idle_dedup_stream(df: DataFrame, key: str, timeout_s: float, clock: str, seq: str,
-                      watermark_delay_s: float | None = None, buckets: int | None = None) -> DataFrame:
-    """Streaming idle-timeout dedup of ``df`` by ``key`` (null keys share one key).
+def idle_dedup_stream(stream: DataFrame, table: ReplaySafeTable, checkpoint: str, key: str, timeout_s: float,
+                      clock: str, seq: str) -> DataFrame:
+    """Runs the dedup of ``stream`` by ``key`` until caught up and returns all kept rows.
 
-    ``watermark_delay_s`` defaults to the timeout.  ``buckets`` (key hash buckets)
-    trades Python calls for state per call; it must stay the same for every run
-    of one checkpoint.
+    ``table`` has the ``burst_schema`` of the stream.  Null keys share one key, and an
+    exact copy of a row is never kept beside it.
     """
     timeout_us = int(round(timeout_s * 1_000_000))
-    delay = timeout_s if watermark_delay_s is None else watermark_delay_s
-    n = buckets or DEFAULT_BUCKETS
-    out_cols = list(df.columns)
-    staged = (df.withColumn("_t_us", epoch_us(clock))
-                .withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
-                .withWatermark(clock, f"{int(delay)} seconds"))
-    return staged.groupBy(BUCKET).applyInPandasWithState(
-        _state_fn(key, timeout_us, seq, out_cols), df.schema, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    run_available(stream.writeStream.foreachBatch(
+        lambda batch, i: table.write(burst_starts(batch, key, timeout_us, clock, seq), i)), checkpoint)
+    return merge_bursts(table.read(), key, timeout_us, clock, seq)

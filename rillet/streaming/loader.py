@@ -2,11 +2,11 @@
 append it to a sink table and record the key.
 
 Each micro-batch drops rows whose key is in a static key store (or any other
-blocking table) or was recorded by an *earlier* micro-batch; the key's earliest
-row by the given order is then appended to the sink and its key recorded, both
-tagged with the micro-batch id.  A replayed micro-batch sees exactly the keys it
-saw the first time, so it rewrites the same rows, and the job's own records never
-block a key's first row.
+blocking table) and appends the earliest row, by the given columns, of every key
+left.  When an *earlier* micro-batch already loaded the key, only a row that comes
+before the loaded one is appended, as its replacement; on read, the earliest row of a
+key counts.  So the result does not depend on arrival order or micro-batches.  A
+replayed micro-batch sees exactly the rows it saw the first time and rewrites them.
 
 The lookup against large stores reads only the batch's keys: when the batch
 holds few distinct keys they are broadcast and semi-joined with each store
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import first_rows
@@ -36,16 +36,18 @@ def _matches(store: DataFrame, batch_keys: DataFrame, small: bool) -> DataFrame:
     return store
 
 
-def load_new_keys(stream: DataFrame, key: str, order: Sequence[Column],
+def load_new_keys(stream: DataFrame, key: str, order: Sequence[str],
                   stores: Sequence[DataFrame], sink: ReplaySafeTable, keys: ReplaySafeTable,
                   checkpoint: str, select: Sequence[str] | None = None,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> ReplaySafeTable:
-    """Run the loader over ``stream`` until caught up.
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Run the loader over ``stream`` until caught up and return the loaded rows.
 
     ``stores`` are DataFrames with one string column of blocking keys.
     ``prepare`` turns each raw micro-batch into keyed rows (decoding, say); it
     runs on the micro-batch as a table, so it can use any batch operation.
     """
+    ascending = [F.col(c).asc() for c in order]
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
@@ -55,13 +57,16 @@ def load_new_keys(stream: DataFrame, key: str, order: Sequence[Column],
             batch_keys = rows.select(F.col(key).alias("_bk")).distinct()
             small = batch_keys.count() <= BROADCAST_KEYS
             blocked = None
-            earlier = keys.written_before(batch_id).select(F.col(key).alias("_store_key"))
-            for store in [*stores, earlier]:
+            for store in stores:
                 s = store.select(F.col(store.columns[0]).alias("_store_key"))
                 m = _matches(s, batch_keys, small)
                 blocked = m if blocked is None else blocked.unionByName(m)
             fresh = rows.join(blocked, rows[key] == blocked["_store_key"], "left_anti")
-            first = first_rows(fresh, [key], list(order)).select(*out_cols)
+            first = first_rows(fresh, [key], ascending).select(*out_cols)
+            loaded = (sink.written_before(batch_id).groupBy(F.col(key).alias("_loaded"))
+                      .agg(F.min(F.struct(*order)).alias("_since")))
+            first = (first.join(loaded, first[key] == loaded["_loaded"], "left")
+                     .where(F.col("_since").isNull() | (F.struct(*order) < F.col("_since"))).select(*out_cols))
             with persisted(first) as first:
                 sink.write(first, batch_id)
                 keys.write(first.select(key), batch_id)
@@ -69,4 +74,4 @@ def load_new_keys(stream: DataFrame, key: str, order: Sequence[Column],
     run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
     sink.refresh()
     keys.refresh()
-    return sink
+    return first_rows(sink.read(), [key], ascending)

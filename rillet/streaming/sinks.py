@@ -90,13 +90,12 @@ class ReplaySafeTable:
     def written_before(self, batch_id: int) -> DataFrame:
         """Rows written by micro-batches with a smaller batch id (read by path, so
         rows of the running query are visible without a catalog refresh)."""
-        if int(batch_id) == 0:
-            return self.spark.createDataFrame([], self.spark.table(self.name).schema)
-        try:
-            df = self.spark.read.parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], self.spark.table(self.name).schema)
-        return df.where(F.col(TRIGGER) < F.lit(int(batch_id)))
+        schema = self.spark.table(self.name).schema
+        if int(batch_id) == 0 or not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        # With the declared schema a folder without files reads as empty, and any other fault surfaces.
+        return self.spark.read.schema(schema).parquet(self.path).where(
+            F.col(TRIGGER) < F.lit(int(batch_id)))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

@@ -223,6 +223,15 @@ def test_fold_by_key_matches_native_max_row(spark):
     assert seqs(folded) == seqs(native)
 
 
+def test_repartition_even_job_balances_every_hour(spark, data_dir):
+    from rillet.jobs.storage import repartition_even
+
+    spread = repartition_even(spark, f"{data_dir}/sf0.01")
+    hours = spread.groupBy(F.date_trunc("hour", "ingest_time").alias("h"), F.spark_partition_id().alias("p")).count()
+    sizes = hours.groupBy("h").agg(F.count("*").alias("parts"), F.max("count").alias("most"), F.min("count").alias("least"))
+    assert sizes.where("most - if(parts = 4, least, 0) > 1").count() == 0
+
+
 def test_repartition_even_is_exact_under_skew(spark):
     from rillet.operators.partitioning import repartition_even, storage_level
     df = spark.range(0, 1001).select(F.lit("hot").alias("k"), "id")

@@ -33,14 +33,12 @@ def split_root(data_dir: str, tables: str, scratch: str, parts: int,
     return root
 
 
-# Order-dependent jobs judge rows in clock order within the watermark delay, so
-# they replay the stored history, which arrives in ingest order (its replayed
-# copies come last and are dropped as late).  The append sink does not depend on
-# order and replays the shuffled table set.
+# The "odd" tables hold the history shuffled, so rows arrive in another order than
+# their clock's and a deal's first row may come in the last file.
 @pytest.mark.parametrize("job,sql,tables", [
-    (streams.idle_dedup_deal_stream, streams.IDLE_DEDUP_DEAL_STREAM_SQL, "sf0.01"),
-    (streams.load_new_deals, streams.LOAD_NEW_DEALS_SQL, "sf0.01"),
-    (streams.load_new_deals_with_pending, streams.LOAD_NEW_DEALS_WITH_PENDING_SQL, "sf0.01"),
+    (streams.idle_dedup_deal_stream, streams.IDLE_DEDUP_DEAL_STREAM_SQL, "odd"),
+    (streams.load_new_deals, streams.LOAD_NEW_DEALS_SQL, "odd"),
+    (streams.load_new_deals_with_pending, streams.LOAD_NEW_DEALS_WITH_PENDING_SQL, "odd"),
     (streams.sink_append_replay_safe, streams.SINK_APPEND_REPLAY_SAFE_SQL, "odd"),
 ], ids=["idle_dedup", "load_new_deals", "load_with_pending", "append"])
 def test_stream_over_many_triggers_with_restart(spark, data_dir, scratch, job, sql, tables):
@@ -77,12 +75,17 @@ IDLE_FILES = [[(1, "a", 100), (2, "a", 100), (3, "b", 100)], [(4, "a", 108)], [(
               [(6, "a", 124)], [(7, "a", 132)], [(8, "a", 140), (9, "b", 140)]]
 
 
-def test_idle_dedup_stream_small_case_with_restart(spark, scratch):
+# The second file closes the gap between the two rows of the first; the third starts earlier.
+LATE_FILES = [[(3, "a", 100), (5, "a", 116), (6, None, 500)], [(4, "a", 108)], [(2, "a", 95), (1, "a", 50), (7, None, 505)]]
+
+
+@pytest.mark.parametrize("files,kept", [(IDLE_FILES, [1, 3, 9]), (LATE_FILES, [1, 2, 6])], ids=["in order", "late rows"])
+def test_idle_dedup_stream_small_case_with_restart(spark, scratch, files, kept):
     from pyspark.sql import functions as F
 
     from rillet.sources.tables import stream_files
-    from rillet.streaming.idle import idle_dedup_stream
-    from rillet.streaming.sinks import ReplaySafeTable, append_each_batch
+    from rillet.streaming.idle import burst_schema, idle_dedup_stream
+    from rillet.streaming.sinks import ReplaySafeTable
 
     folder = os.path.join(scratch, "in")
     schema = "id bigint, k string, t bigint"
@@ -90,18 +93,18 @@ def test_idle_dedup_stream_small_case_with_restart(spark, scratch):
     def run():
         src = stream_files(spark, folder, schema, max_files_per_trigger=1) \
             .withColumn("ts", F.timestamp_seconds("t"))
-        kept = idle_dedup_stream(src, "k", 10, clock="ts", seq="id")
-        table = ReplaySafeTable(spark, "idle_small", os.path.join(scratch, "out"), kept.schema)
-        return append_each_batch(kept, table, os.path.join(scratch, "ck")).read()
+        table = ReplaySafeTable(spark, f"idle_{os.path.basename(scratch)}".replace("-", "_"), os.path.join(scratch, "out"),
+                                burst_schema(src.schema))
+        return idle_dedup_stream(src, table, os.path.join(scratch, "ck"), "k", 10, clock="ts", seq="id")
 
-    _write_trigger_files(folder, IDLE_FILES[:3])
+    _write_trigger_files(folder, files[:2])
     run()
-    _write_trigger_files(folder, IDLE_FILES, start=3)
-    # The restart runs with other shuffle settings; the keyed state must still be found.
+    _write_trigger_files(folder, files, start=2)
+    # The restart runs with other shuffle settings.
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
-        assert sorted(r["id"] for r in run().collect()) == [1, 3, 9]
+        assert sorted(r["id"] for r in run().collect()) == kept
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
