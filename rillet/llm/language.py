@@ -171,7 +171,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                     predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, network: ByteNetwork, least_score: float = 0.35) -> DataFrame:
+def keep_known_languages(docs: DataFrame, network: ByteNetwork, least_score: float = 0.3) -> DataFrame:
     """Rows of ``docs`` whose text is in one of the network's languages.
 
     Texts that are null, have no letter or fit every language equally badly go.  A
