@@ -25,6 +25,8 @@ from rillet.functions.numeric import as_money
 from rillet.functions.time import epoch_ms, period_end, window_ends
 
 DEFAULT_BATCH_MS = 30_000
+# Start of the stretch of time that a partial aggregate covers.
+BUCKET = "_bucket"
 
 
 def assign_batches(df: DataFrame, batch_ms: int = DEFAULT_BATCH_MS, clock: str = TS,
@@ -106,6 +108,11 @@ def finish(df: DataFrame, keys: list, aggs: dict[str, Agg]) -> DataFrame:
     return df.select(*keys, *[a.final(n).alias(n) for n, a in aggs.items()])
 
 
+def merge_partials(parts: DataFrame, keys: list, aggs: dict[str, Agg]) -> DataFrame:
+    """Final aggregates from any number of partial ones per key."""
+    return finish(parts.groupBy(*keys).agg(*[a.merge(n).alias(n) for n, a in aggs.items()]), keys, aggs)
+
+
 def window_aggregate(df: DataFrame, length_ms: int, slide_ms: int, keys: list[str],
                      aggs: dict[str, Agg], clock: str = TS, out: str = BATCH) -> DataFrame:
     """Per window and key, decomposable aggregates over sliding windows.
@@ -114,15 +121,25 @@ def window_aggregate(df: DataFrame, length_ms: int, slide_ms: int, keys: list[st
     ``gcd(L, S)`` bucket first, then each bucket's partial is merged into the
     windows that cover it.
     """
+    parts = bucket_partials(df, length_ms, slide_ms, keys, aggs, clock)
+    return merge_buckets(parts, length_ms, slide_ms, keys, aggs, out)
+
+
+def bucket_partials(df: DataFrame, length_ms: int, slide_ms: int, keys: list[str],
+                    aggs: dict[str, Agg], clock: str = TS) -> DataFrame:
+    """Partial aggregates per key and bucket.  Those of several inputs can be put
+    together in any order before :func:`merge_buckets`."""
     _check(length_ms, slide_ms)
-    g = gcd(length_ms, slide_ms)
-    bucket = "_bucket"
-    parts = aggregate_partials(
-        df.withColumn(bucket, epoch_ms(clock) - F.pmod(epoch_ms(clock), F.lit(g))),
-        [*keys, bucket], aggs)
-    exploded = parts.withColumn(out, F.explode(window_ends(F.col(bucket), length_ms, slide_ms)))
-    merged = exploded.groupBy(out, *keys).agg(*[a.merge(n).alias(n) for n, a in aggs.items()])
-    return finish(merged, [out, *keys], aggs)
+    t = epoch_ms(clock)
+    return aggregate_partials(df.withColumn(BUCKET, t - F.pmod(t, F.lit(gcd(length_ms, slide_ms)))),
+                              [*keys, BUCKET], aggs)
+
+
+def merge_buckets(parts: DataFrame, length_ms: int, slide_ms: int, keys: list[str],
+                  aggs: dict[str, Agg], out: str = BATCH) -> DataFrame:
+    """Windows from the partial aggregates of their buckets."""
+    exploded = parts.withColumn(out, F.explode(window_ends(F.col(BUCKET), length_ms, slide_ms)))
+    return merge_partials(exploded, [out, *keys], aggs)
 
 
 def window_aggregate_exprs(df: DataFrame, length_ms: int, slide_ms: int, keys: list[str],

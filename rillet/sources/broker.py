@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rillet.columns import KEY, SEQ, TS
 from rillet.functions.payload import DEAL_PAYLOAD_DDL, corrupt_of, with_payload
 from rillet.functions.text import utf8_text
-from rillet.sources.tables import BROKER_RECORD_DDL, stream_files, table_path
+from rillet.sources.tables import BROKER_RECORD_DDL, stream_files, table_path, with_clock
 
 DEAL_TOPICS = ("deal-events", "deal-amends")
 HEARTBEAT_TOPIC = "ops-heartbeat"
@@ -85,3 +85,12 @@ def decode_records(df: DataFrame, schema=DEAL_PAYLOAD_DDL, value: str = "value",
     decoded = with_payload(df, schema, value).select(*keep, "_p", corrupt_of(value).alias(corrupt))
     names = [f.name for f in decoded.schema["_p"].dataType.fields]
     return decoded.select(*keep, *[F.col("_p").getField(n).alias(n) for n in names], corrupt)
+
+
+def payload_rows(records: DataFrame, schema=DEAL_PAYLOAD_DDL) -> DataFrame:
+    """Broker records as rows of a flow: the payload's fields, the message key as the
+    flow key, arrival time as the clock and the position as the tie-breaker.  A
+    payload that cannot be decoded gives null fields."""
+    position = ["timestamp", "partition", "offset"]
+    rows = decode_records(records.withColumn(KEY, utf8_text("key")), schema, keep=[KEY, *position])
+    return with_clock(rows, "timestamp", F.struct("partition", "offset")).drop("_corrupt", *position)

@@ -30,16 +30,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class ReplaySafeTable:
-    """A catalog table appended one micro-batch at a time, idempotently."""
+    """A catalog table appended one micro-batch at a time, idempotently.
+
+    Rows are tagged with the micro-batch's id.  With another ``tag``, a long column of
+    the rows that says where they come from, the input may also be written again from
+    a new checkpoint or in other micro-batches: all rows of one origin must arrive
+    in one micro-batch, and they replace what was written of it before.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType,
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), tag: str = TRIGGER):
         self.spark = spark
         self.name = name
         self.path = path
-        self.partition_by = [*partition_by, TRIGGER]
-        full = StructType([f for f in schema.fields if f.name != TRIGGER])
-        full = full.add(TRIGGER, LongType())
+        self.tag = tag
+        self.partition_by = [*partition_by, tag]
+        full = StructType([f for f in schema.fields if f.name != tag])
+        full = full.add(tag, LongType())
         if not spark.catalog.tableExists(name):
             if path_exists(spark, path):
                 # A restarted job attaches to the files its earlier runs wrote.
@@ -63,10 +70,11 @@ class ReplaySafeTable:
         """
         self._fresh = False
         data_parts = [c for c in self.partition_by if c != TRIGGER]
+        if self.tag == TRIGGER:
+            df = df.withColumn(TRIGGER, F.lit(int(batch_id)).cast("bigint"))
         if data_parts:
             df = df.repartitionByRange(*[F.col(c) for c in data_parts], F.xxhash64(*df.columns))
-        (df.withColumn(TRIGGER, F.lit(int(batch_id)).cast("bigint"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*self.partition_by).parquet(self.path))
         if not data_parts:
             # One new partition per micro-batch: register it so readers of the

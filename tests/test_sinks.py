@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from rillet.jobs import streams
 from rillet.streaming.sinks import ReplaySafeTable
 
 
@@ -27,3 +28,15 @@ def test_restarted_table_attaches_to_written_files(spark, scratch):
     again = ReplaySafeTable(spark, "sink_second_run", path, rows.schema)
     again.write(rows.withColumn("id", F.col("id") + 10), 1)
     assert sorted(r["id"] for r in again.read().collect()) == [1, 2, 11, 12]
+
+
+def test_append_written_again_from_a_new_checkpoint_changes_nothing(spark, data_dir, scratch):
+    root = os.path.join(scratch, "root")
+    history = spark.read.parquet(os.path.join(data_dir, "odd", "trade_events.parquet"))
+    history.repartition(3, "event_seq").write.parquet(f"{root}/trade_events.parquet")
+    work = os.path.join(scratch, "work")
+    streams.sink_append_replay_safe(spark, root, work, max_files_per_trigger=1)
+    again = streams.sink_append_replay_safe(spark, root, work, max_files_per_trigger=2, checkpoint="second")
+    again = again.drop("batch_end_ms")
+    assert again.count() == history.count()
+    assert again.exceptAll(history.select(again.columns)).isEmpty()
