@@ -45,17 +45,26 @@ def burst_starts(rows: DataFrame, key: str, timeout_us: int, clock: str, seq: st
             .where("_start").select(*rows.columns, LAST))
 
 
-def merge_bursts(bursts: DataFrame, key: str, timeout_us: int, clock: str, seq: str) -> DataFrame:
-    """The first rows of the bursts that remain when touching ones are joined."""
-    earlier = Window.partitionBy(key).orderBy("_t", seq, TRIGGER).rowsBetween(Window.unboundedPreceding, -1)
-    return (bursts.withColumn("_t", epoch_us(clock)).withColumn("_reach", F.max(LAST).over(earlier))
-            .where(F.col("_reach").isNull() | (F.col("_t") - F.col("_reach") > timeout_us))
-            .drop("_t", "_reach", LAST, TRIGGER))
+def merge_bursts(bursts: DataFrame, key: str, timeout_us: int, clock: str, seq: str, end: str | None = None) -> DataFrame:
+    """The first rows of the bursts that remain when touching ones are joined.
+
+    ``end`` names a column to add: the clock of the burst's last row.
+    """
+    order = Window.partitionBy(key).orderBy("_t", seq, TRIGGER)
+    kept = (bursts.withColumn("_t", epoch_us(clock))
+            .withColumn("_reach", F.max(LAST).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_final", F.max(LAST).over(Window.partitionBy(key)))
+            .where(F.col("_reach").isNull() | (F.col("_t") - F.col("_reach") > timeout_us)))
+    if end:
+        # What the rows before the next burst reach is where this burst ends.
+        kept = kept.withColumn(end, F.timestamp_micros(F.coalesce(F.lead("_reach").over(order), "_final")))
+    return kept.drop("_t", "_reach", "_final", LAST, TRIGGER)
 
 
 def idle_dedup_stream(stream: DataFrame, table: ReplaySafeTable, checkpoint: str, key: str, timeout_s: float,
-                      clock: str, seq: str) -> DataFrame:
-    """Runs the dedup of ``stream`` by ``key`` until caught up and returns all kept rows.
+                      clock: str, seq: str, end: str | None = None) -> DataFrame:
+    """Runs the dedup of ``stream`` by ``key`` until caught up and returns all kept rows,
+    with the time at which their burst ended in the column ``end`` if that is named.
 
     ``table`` has the ``burst_schema`` of the stream.  Null keys share one key, and an
     exact copy of a row is never kept beside it.
@@ -63,4 +72,4 @@ def idle_dedup_stream(stream: DataFrame, table: ReplaySafeTable, checkpoint: str
     timeout_us = int(round(timeout_s * 1_000_000))
     run_available(stream.writeStream.foreachBatch(
         lambda batch, i: table.write(burst_starts(batch, key, timeout_us, clock, seq), i)), checkpoint)
-    return merge_bursts(table.read(), key, timeout_us, clock, seq)
+    return merge_bursts(table.read(), key, timeout_us, clock, seq, end)
