@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillet.jobs import streams
+from rillet.streaming.supervise import supervise
 from tests.oracle import compare, duck
 
 
@@ -124,3 +125,25 @@ def test_bus_streams_resume_after_a_stop(spark, data_dir, scratch):
     assert ingested.exceptAll(whole).count() == 0 and whole.exceptAll(ingested).count() == 0
     loaded = streams.bus_load_new_deals(spark, root, work_dir=work_load, max_files_per_trigger=1)
     assert compare(loaded, duck(full_root), streams.BUS_LOAD_NEW_DEALS_SQL) is None
+
+
+def test_a_failing_flow_is_called_back_and_the_others_finish(spark, scratch):
+    folder = os.path.join(scratch, "bus_messages.parquet")
+    # Made-up records: one topic holds a truncated payload, the other a tombstone.
+    rows = [(None, b'{"a": 1}', "good", 0, 1), (None, None, "good", 0, 2), (None, b'{"a": ', "bad", 0, 1), (None, b"{}", "bad", 0, 2)]
+    (spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")
+     .selectExpr("*", "timestamp_seconds(offset) as timestamp", "0 as timestampType").write.parquet(folder))
+    found = {r["topic"]: r for r in streams.supervised_topic_flows(spark, scratch).collect()}
+    good, bad = found["good"], found["bad"]
+    assert (good["status"], good["callbacks"], good["error"], good["rows_stored"]) == ("finished", 0, None, 2)
+    assert (bad["status"], bad["callbacks"], bad["rows_stored"]) == ("failed", 1, None) and "bad record" in bad["error"]
+
+
+def test_a_flow_that_cannot_start_is_called_back():
+    calls = []
+
+    def broken():
+        raise ValueError("no such source")
+
+    done = supervise({"broken": broken}, lambda name, cause: calls.append((name, str(cause))))
+    assert done["broken"].result() is False and calls == [("broken", "no such source")]
