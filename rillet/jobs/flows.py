@@ -89,3 +89,42 @@ SELECT ((epoch_us(ingest_time) // 1000) // 3600000 + 1) * 3600000 AS batch_end_m
        count(*) AS n, CAST(sum(CAST(amount AS DECIMAL(22,2))) AS DOUBLE) AS total
 FROM trade_events GROUP BY 1, 2
 """
+
+
+# User functions of the current-state flow: what it keeps, cleans and merges.
+CURRENT_STATE_FUNCTIONS = {
+    "has_deal": "deal_id is not null",
+    "blank_to_null": {c: f"nullif({c}, '')" for c in ("account", "kind", "ccy", "note")},
+    "latest": F.max,
+}
+
+
+def deal_current_state(spark: SparkSession, root: str, work_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row per deal with each field at its latest non-null value, kept up to date by a
+    live flow whose filter, mapper and reducer are user functions."""
+    order = ["ingest_time", "event_seq"]
+    flow = {"source": {"table": "trade_events", "max_files_per_trigger": max_files_per_trigger},
+            "steps": [{"op": "filter_custom", "function": "has_deal"}, {"op": "map_rows", "mapper": "blank_to_null"},
+                      {"op": "merge_rows", "keys": ["deal_id"], "order": order, "reducer": "latest"}],
+            "sink": {"table": "deal_current_state"}}
+    state = run_flow(spark, flow, root, "stream", work_dir, CURRENT_STATE_FUNCTIONS)
+    return state.select("deal_id", "event_seq", "ingest_time", "event_time", "account", "kind", "amount", "ccy", "note", "party", "tags")
+
+
+DEAL_CURRENT_STATE_SQL = """
+WITH r AS (
+  SELECT * REPLACE (nullif(account, '') AS account, nullif(kind, '') AS kind, nullif(ccy, '') AS ccy, nullif(note, '') AS note),
+         {'t': ingest_time, 's': event_seq} AS o
+  FROM trade_events WHERE deal_id IS NOT NULL)
+SELECT deal_id, arg_max(event_seq, o) AS event_seq, max(ingest_time) AS ingest_time,
+       arg_max(event_time, o) FILTER (WHERE event_time IS NOT NULL) AS event_time,
+       arg_max(account, o) FILTER (WHERE account IS NOT NULL) AS account,
+       arg_max(kind, o) FILTER (WHERE kind IS NOT NULL) AS kind,
+       arg_max(amount, o) FILTER (WHERE amount IS NOT NULL) AS amount,
+       arg_max(ccy, o) FILTER (WHERE ccy IS NOT NULL) AS ccy,
+       arg_max(note, o) FILTER (WHERE note IS NOT NULL) AS note,
+       arg_max(party, o) FILTER (WHERE party IS NOT NULL) AS party,
+       arg_max(tags, o) FILTER (WHERE tags IS NOT NULL) AS tags
+FROM r GROUP BY 1
+"""

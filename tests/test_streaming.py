@@ -6,7 +6,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from rillet.jobs import streams
+from rillet.jobs import flows, streams
 from rillet.streaming.supervise import supervise
 from tests.oracle import compare, duck
 
@@ -39,10 +39,11 @@ def split_root(data_dir: str, tables: str, scratch: str, parts: int,
 @pytest.mark.parametrize("job,sql,tables", [
     (streams.idle_dedup_deal_stream, streams.IDLE_DEDUP_DEAL_STREAM_SQL, "odd"),
     (streams.sessionized_idle_dedup_stream, streams.SESSIONIZED_IDLE_DEDUP_STREAM_SQL, "odd"),
+    (flows.deal_current_state, flows.DEAL_CURRENT_STATE_SQL, "odd"),
     (streams.load_new_deals, streams.LOAD_NEW_DEALS_SQL, "odd"),
     (streams.load_new_deals_with_pending, streams.LOAD_NEW_DEALS_WITH_PENDING_SQL, "odd"),
     (streams.sink_append_replay_safe, streams.SINK_APPEND_REPLAY_SAFE_SQL, "odd"),
-], ids=["idle_dedup", "sessions", "load_new_deals", "load_with_pending", "append"])
+], ids=["idle_dedup", "sessions", "current_state", "load_new_deals", "load_with_pending", "append"])
 def test_stream_over_many_triggers_with_restart(spark, data_dir, scratch, job, sql, tables):
     work = os.path.join(scratch, "work")
     # First run sees half of the files, one file per trigger; the rest arrive
