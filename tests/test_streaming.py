@@ -148,3 +148,18 @@ def test_a_flow_that_cannot_start_is_called_back():
 
     done = supervise({"broken": broken}, lambda name, cause: calls.append((name, str(cause))))
     assert done["broken"].result() is False and calls == [("broken", "no such source")]
+
+
+def test_watermark_drops_late_rows_and_keeps_windows_open(spark, scratch):
+    import pyarrow as pa
+
+    folder = os.path.join(scratch, "trade_events.parquet")
+    os.makedirs(folder)
+    # Minutes since midnight; each list is one trigger.  630 comes when the watermark is past 840.
+    for i, minutes in enumerate([[610, 900], [910], [630, 870], [1200], [1210]]):
+        times = pa.array([m * 60_000_000 for m in minutes], pa.timestamp("us", "UTC"))
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(pa.table({"event_time": times, "ingest_time": times, "account": ["a"] * len(minutes)}), path)
+        os.utime(path, (time.time() - 1000 + i,) * 2)
+    rows = streams.watermark_window_counts_stream(spark, scratch, max_files_per_trigger=1).collect()
+    assert sorted((r["window_start"].hour, r["n"]) for r in rows) == [(10, 1), (14, 1), (15, 2)]
