@@ -29,6 +29,8 @@ _DIGIT, _ALPHA = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: Texts that the automata are learned from, about, and strings of each kind at most.
 TRAINING_TEXTS = 20_000
 EXAMPLES = 1500
+#: Share of held-out credentials that may score below their kind's threshold.
+MISSED = 0.05
 
 
 def known_spans(text: str) -> list[tuple[int, int, str, int, int]]:
@@ -55,12 +57,12 @@ def candidates(text: str) -> list[tuple[int, int]]:
 class SecretFormats:
     """An automaton per kind of credential and one for ordinary strings.
 
-    ``least`` is the lead over ordinary strings that a credential must have.
+    ``least`` is the lead over ordinary strings that a credential of each kind must have.
     """
 
     kinds: dict[str, Automaton] = field(default_factory=dict)
     ordinary: Automaton | None = None
-    least: float = float("inf")
+    least: dict[str, float] = field(default_factory=dict)
 
     def lead(self, value: str) -> float:
         """How much likelier the string is as a credential than as an ordinary string, per character."""
@@ -68,6 +70,13 @@ class SecretFormats:
             return 0.0
         return max(a.score(value) for a in self.kinds.values()) - self.ordinary.score(value)
 
+    def fits(self, value: str) -> bool:
+        """Whether the string scores like a credential of some kind."""
+        if not self.kinds:
+            return False
+        ordinary = self.ordinary.score(value)
+        return any(a.score(value) - ordinary >= self.least[k] for k, a in self.kinds.items())
+
     def spans(self, text: str | None) -> list[dict]:
         """All credentials of a text, by start and then by kind."""
         if not text:
@@ -75,16 +84,34 @@ class SecretFormats:
         known = known_spans(text)
         out = [(s, list(FORMATS).index(k), e, k, self.lead(text[a:b])) for s, e, k, a, b in known]
         for start, end in candidates(text):
-            if all(end <= s or start >= e for s, e, *_ in known) and (lead := self.lead(text[start:end])) >= self.least:
-                out.append((start, len(FORMATS), end, INFERRED, lead))
+            if all(end <= s or start >= e for s, e, *_ in known) and self.fits(text[start:end]):
+                out.append((start, len(FORMATS), end, INFERRED, self.lead(text[start:end])))
         return [{"kind": k, "start": s, "end": e, "score": lead} for s, _, e, k, lead in sorted(out)]
 
 
+def _unseen_scores(examples: list[str]) -> list[tuple[str, float]]:
+    """Examples with their scores by automata inferred without them.
+
+    Every fifth is held out in turn; of many examples one such part is enough, and a
+    few serve for both.
+    """
+    if len(examples) < 10:
+        automaton = infer(examples)
+        return [(v, automaton.score(v)) for v in examples]
+    out = []
+    for part in range(5 if len(examples) < 500 else 1):
+        automaton = infer([v for i, v in enumerate(examples) if i % 5 != part])
+        out += [(v, automaton.score(v)) for v in examples[part::5]]
+    return out
+
+
 def learn_formats(docs: DataFrame, texts: int = TRAINING_TEXTS, examples: int = EXAMPLES) -> SecretFormats:
     """Infers the formats from the credentials that ``FORMATS`` labels in a sample of ``text``.
 
     The sample holds about ``texts`` texts, drawn by a hash, and at most ``examples``
-    strings of each kind are used.  Other candidates serve as ordinary strings.
+    strings of each kind are used.  A kind's threshold is what all but ``MISSED`` of its
+    credentials reach when they are held out.  Other candidates serve as ordinary strings,
+    except those that score like held-out credentials: they may be credentials themselves.
     """
     docs = docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
     share = min(1.0, texts / max(docs.count(), 1))
@@ -109,12 +136,15 @@ def learn_formats(docs: DataFrame, texts: int = TRAINING_TEXTS, examples: int =
     credentials = {k: v for k, v in by.items() if v}
     if not credentials:
         return SecretFormats()
-    model = SecretFormats({k: infer(v) for k, v in credentials.items()}, infer(ordinary))
-    leads = [model.lead(v) for vs in credentials.values() for v in vs]
-    others = [model.lead(v) for v in ordinary]
-    # Above nearly all ordinary strings, and where credentials typically are.
-    model.least = float(max([np.quantile(leads, 0.5), *([np.quantile(others, 0.999)] if others else [])]))
-    return model
+    automata = {k: infer(v) for k, v in credentials.items()}
+    unseen = {k: _unseen_scores(v) for k, v in credentials.items()}
+    low = {k: np.quantile([x for _, x in scores], [MISSED, 0.5]) for k, scores in unseen.items()}
+    # As far again below the low scores as those are below the median.
+    usual = {k: 2 * least - median for k, (least, median) in low.items()}
+    ordinary = infer([v for v in ordinary if all(a.score(v) < usual[k] for k, a in automata.items())])
+    # A credential is never likelier to be an ordinary string.
+    least = {k: max(0.0, float(np.quantile([x - ordinary.score(v) for v, x in scores], MISSED))) for k, scores in unseen.items()}
+    return SecretFormats(automata, ordinary, least)
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
