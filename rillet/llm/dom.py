@@ -12,6 +12,8 @@ import numpy as np
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_ANY_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none\b", re.I)
 _PART, _HUMP = re.compile(r"[a-z]+"), re.compile(r"([a-z])([A-Z])")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
@@ -53,13 +55,21 @@ class Page:
     texts: list[tuple[int, str]]
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that does not display it."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "display" not in lower:
+        return False
+    return any(name.lower() == "hidden" or (name.lower() == "style" and _NOT_SHOWN.search(value))
+               for name, value in _ANY_ATTRIBUTE.findall(attributes))
+
+
 def parse(html: str) -> Page:
     """Reads any string; unclosed and stray tags do no harm."""
     nodes = [Node("", -1, 0)]
     texts: list[tuple[int, str]] = []
     at, open_ = 0, [0]
-    hide = lambda tag, parent, attributes: tag in HIDDEN or nodes[parent].hidden or bool(
-        re.search(r"\bhidden\b(?!-)|display\s*:\s*none", attributes, re.I) if "hidden" in attributes or "display" in attributes else False)
+    hide = lambda tag, parent, attributes: tag in HIDDEN or nodes[parent].hidden or _hides(attributes)
 
     def close(i: int) -> None:
         del open_[i:]
