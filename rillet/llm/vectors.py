@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by range search on a robust-pruned neighbour graph."""
+"""Near-duplicate vectors by exact comparison inside overlapping clusters."""
 
 from __future__ import annotations
 
@@ -15,14 +15,10 @@ from rillet.llm.tables import map_rows, read_table, stash
 #: Vectors in a cluster, about, and the most cluster centres that are drawn.
 CLUSTER = 1000
 CENTRES = 20_000
-#: Neighbours that a vector keeps in each of its clusters, and how many are looked at.
-DEGREE, LOOKED_AT = 16, 48
-#: A neighbour is pruned when a kept one is closer to it by this factor.
-PRUNE = 1.2
-#: How far below the threshold a search still walks on.
-SLACK = 0.05
+#: Members of a cluster that one side of a comparison holds at most, about.
+PART = 5000
 #: Vectors whose links are counted by brute force to measure the recall.
-AUDITED = 200
+AUDITED = 2000
 
 
 def _unit(rows: dict) -> list:
@@ -45,114 +41,63 @@ def _vectors(table: pa.Table) -> np.ndarray:
     return matrix(column, len(column[0]))
 
 
-def neighbours(x: np.ndarray) -> list[np.ndarray]:
-    """The pruned neighbours of every vector among the others.
-
-    From the nearest on, a candidate is kept unless an already kept one is closer to
-    it, by ``PRUNE``, than the vector itself: edges then lead in all directions.
-    """
-    out = []
-    for at in range(0, len(x), 512):
-        near = x[at:at + 512] @ x.T
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -2
-        k = min(LOOKED_AT, len(x) - 1)
-        top = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.empty((len(near), 0), int)
-        for i, candidates in enumerate(top):
-            candidates = candidates[np.argsort(-near[i, candidates], kind="stable")]
-            away = np.sqrt(np.maximum(2 - 2 * near[i, candidates], 0))
-            among = np.sqrt(np.maximum(2 - 2 * x[candidates] @ x[candidates].T, 0))
-            left, kept = np.ones(len(candidates), bool), []
-            for c in range(len(candidates)):
-                if left[c]:
-                    kept.append(candidates[c])
-                    if len(kept) == DEGREE:
-                        break
-                    left &= PRUNE * among[c] > away
-            out.append(np.array(kept, np.int64))
-    return out
-
-
-def _build(table: pa.Table) -> dict[str, np.ndarray]:
-    ids = table["id"].to_numpy()
-    near = neighbours(_vectors(table)) if len(ids) > 1 else [np.empty(0, np.int64)] * len(ids)
-    one, two = np.repeat(ids, [len(n) for n in near]), ids[np.concatenate(near)]
-    # Both directions, else a vector that is nobody's neighbour could not be found.
-    return {"id": np.concatenate([one, two]), "to": np.concatenate([two, one])}
-
-
-def range_search(x: np.ndarray, near: list[np.ndarray], query: int, entries: np.ndarray, least: float) -> np.ndarray:
-    """All vectors found within ``least`` cosine of the query, itself included.
-
-    Walks greedily from the best entry to the query's surroundings, then spreads over
-    neighbours that are within range or just outside it.
-    """
-    q = x[query]
-    values = x[entries] @ q
-    at, best = int(entries[values.argmax()]), float(values.max())
-    while len(near[at]) and best < least:
-        values = x[near[at]] @ q
-        if values.max() <= best:
-            break
-        at, best = int(near[at][values.argmax()]), float(values.max())
-    # A walk that ended elsewhere is taken up again at the query's own place in the graph.
-    front = np.unique([at, query]) if best >= least else np.array([query])
-    seen = np.zeros(len(x), bool)
-    seen[front] = True
-    found = [front[x[front] @ q >= least]]
-    while len(front):
-        front = np.unique(np.concatenate([near[i] for i in front]))
-        front = front[~seen[front]]
-        seen[front] = True
-        values = x[front] @ q
-        found.append(front[values >= least])
-        front = front[values >= least - SLACK]
-    return np.concatenate(found)
-
-
-def _search(least: float):
-    def search(table: pa.Table) -> dict[str, np.ndarray]:
-        ids, copies, home = (table[c].to_numpy() for c in ("id", "copies", "home"))
-        x = _vectors(table)
-        order = np.argsort(ids)
-        lists = table["near"].combine_chunks()
-        flat, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-        ends = ends - ends[0]
-        place = np.minimum(np.searchsorted(ids[order], flat), len(ids) - 1)
-        local = np.where(ids[order][place] == flat, order[place], -1)
-        near = [part[part >= 0] for part in np.split(local, ends[1:-1])]
-        # The medoid, and one vector of every part of the graph that cannot be reached from it.
-        entries, reached = [int((x @ x.mean(axis=0)).argmax())], np.zeros(len(ids), bool)
-        while True:
-            todo = [entries[-1]]
-            reached[todo] = True
-            while len(todo):
-                new = np.unique(np.concatenate([near[i] for i in todo]))
-                todo = new[~reached[new]]
-                reached[todo] = True
-            if reached.all():
-                break
-            entries.append(int(np.flatnonzero(~reached)[0]))
-        links, group = np.full(len(ids), -1), np.arange(len(ids))
-        for i in np.flatnonzero(home):
-            found = range_search(x, near, i, np.array(entries), least)
-            links[i] = copies[found].sum() - 1
-            groups = np.unique(group[found])
-            if len(groups) > 1:
-                group[np.isin(group, groups)] = groups[0]
+def _compare(least: float):
+    """Counts links between the two sides of a block, unless the pair met in an earlier cluster."""
+    def compare(table: pa.Table) -> dict[str, np.ndarray]:
+        ids, copies, side, shard = (table[c].to_numpy() for c in ("id", "copies", "side", "shard"))
+        x, shards = _vectors(table), matrix(table["shards"], len(table["shards"][0])).T
+        earlier = shards < shard
+        mine, theirs = np.where(earlier, shards, -1), np.where(earlier, shards, -2)
+        one, two = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for at in range(0, len(one), 256):
+            rows = one[at:at + 256]
+            near = x[rows] @ x[two].T >= least
+            if side[0] == 2:
+                near &= rows[:, None] < two
+            some, others = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            near, rows, cols = near[np.ix_(some, others)], rows[some], two[others]
+            for a in mine:
+                for b in theirs:
+                    near &= a[rows, None] != b[cols]
+            links[rows] += near @ copies[cols]
+            links[cols] += copies[rows] @ near
+            for i, found in zip(rows, near):
+                groups = np.unique(group[np.append(cols[found], i)])
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = groups[0]
         root = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(root, group, ids)
-        return {"id": ids, "n_links": links, "root": root[group]}
+        linked = links > 0
+        return {"id": ids[linked], "n_links": links[linked], "root": root[group][linked]}
 
-    return search
+    return compare
 
 
-def _centres(classes: DataFrame) -> dict[int, np.ndarray]:
-    """Cluster centres for every label: vectors drawn by a hash, at most about ``CENTRES``."""
+def _apart(x: np.ndarray, least: float) -> np.ndarray:
+    """Vectors of which no two are within ``least``, and all others are near one of them."""
+    kept = x[:0]
+    for at in range(0, len(x), 512):
+        part = x[at:at + 512]
+        part = part[~(part @ kept.T >= least).any(axis=1)]
+        near, left = part @ part.T >= least, np.ones(len(part), bool)
+        for i in range(len(part)):
+            if left[i]:
+                left[i + 1:] &= ~near[i, i + 1:]
+        kept = np.concatenate([kept, part[left]])
+    return kept
+
+
+def _centres(classes: DataFrame, least: float) -> dict[int, np.ndarray]:
+    """Cluster centres for every label: vectors drawn by a hash, at most about ``CENTRES``.
+
+    No two are within ``least``, so that a large group of near vectors stays together.
+    """
     counts = {r["label"]: r["count"] for r in classes.groupBy("label").count().collect()}
     size = max(CLUSTER, sum(counts.values()) / CENTRES)
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
     drawn = classes.where(draw < int(1_000_000 / size) + 1).select("label", "id", "unit").toPandas().sort_values("id")
-    centres = {k: np.stack(v["unit"]) for k, v in drawn.groupby("label")}
+    centres = {k: _apart(np.stack(v["unit"]), least) for k, v in drawn.groupby("label")}
     return {k: centres.get(k) for k in counts}
 
 
@@ -165,69 +110,88 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 4, leas
     a null or non-finite component, and one without label, links with nothing.  All
     vectors must have one length.
 
-    Equal vectors are one class.  Every class goes to its ``overlap`` nearest clusters,
-    each cluster builds a pruned neighbour graph, and the union of the neighbour lists
-    is searched in the class's nearest cluster.  Every link is confirmed by its cosine.
-    The recall is measured on ``AUDITED`` vectors; below ``least_recall`` the work is done
-    again with twice the overlap.
+    Equal vectors are one class.  Every class goes to its ``overlap`` nearest clusters, and
+    all members of a cluster are compared, in blocks of bounded size.  A pair counts in the
+    first cluster that it shares.  The overlap is doubled if
+    less than ``least_recall`` of the links of ``AUDITED`` vectors were found.
     """
     rows = stash(map_rows(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
                                          F.col("label").cast("long").alias("label")), _unit,
                           "vec_id long, label long, unit array<double>, key binary"), "unit-vectors")
     classes = stash(rows.where("key is not null").groupBy("label", "key")
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "vector-classes")
-    centres = _centres(classes)
+    centres = _centres(classes, least)
     widest = max([len(c) for c in centres.values() if c is not None], default=1)
     while True:
         found = _links(classes, centres, least, overlap)
-        if overlap >= widest or _recall(classes, found, least) >= least_recall:
+        if overlap >= widest or (recall := _recall(classes, found, least)) is None or recall >= least_recall:
             break
         overlap *= 2
     grouped = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    of_class = (classes.select("label", "key", "id").join(found.where("n_links >= 0").select("id", "n_links"), "id")
+    counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    of_class = (classes.select("label", "key", "id", "copies").join(counts, "id", "left")
                 .join(grouped.withColumnRenamed("node", "id"), "id", "left")
-                .select("label", "key", "n_links", F.coalesce("component_id", "id").alias("component_id")))
+                .select("label", "key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                        F.coalesce("component_id", "id").alias("component_id")))
     return (rows.select("vec_id", "label", "key").join(of_class, ["label", "key"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
 
-def _links(classes: DataFrame, centres: dict[int, np.ndarray], least: float, overlap: int) -> DataFrame:
-    """Per class and cluster: links counted in its nearest cluster (else -1), and the smallest id it is joined with there."""
+def _shards(units: np.ndarray, centres: np.ndarray | None, overlap: int) -> np.ndarray:
+    """The nearest clusters of every vector; a single one where all would share them."""
+    if centres is None or len(centres) <= overlap:
+        return np.zeros((len(units), 1), np.int64)
+    return np.argsort(-(units @ centres.T), axis=1, kind="stable")[:, :overlap]
+
+
+def _blocks(classes: DataFrame, centres: dict[int, np.ndarray], overlap: int) -> DataFrame:
+    """The members of all clusters, dealt to blocks in which every two of a cluster's parts meet.
+
+    ``side`` is 0 and 1 for the two parts of a block, and 2 where a part meets itself.
+    """
     def assign(r: dict) -> list:
-        shards = []
-        for label, unit in zip(r["label"], r["unit"]):
-            if centres[label] is None:
-                shards.append([0])
-            else:
-                near = centres[label] @ np.array(unit)
-                shards.append(np.argsort(-near, kind="stable")[:overlap].tolist())
+        shards = [_shards(np.array([unit]), centres[label], overlap)[0].tolist() for label, unit in zip(r["label"], r["unit"])]
         return [r["label"], r["id"], r["copies"], r["unit"], shards]
 
-    members = stash(map_rows(classes.drop("key"), assign, "label long, id long, copies long, unit array<double>, shards array<long>")
-                    .select("label", "id", "copies", "unit", F.posexplode("shards").alias("rank", "shard"))
-                    .select(F.xxhash64("label", "shard").alias("block"), "id", "copies", "unit", (F.col("rank") == 0).cast("int").alias("home")),
-                    "clusters")
-    graph = (map_blocks(members.select("block", "id", "unit"), _build, "id long, to long")
-             .groupBy("id").agg(F.collect_set("to").alias("near")))
-    placed = members.join(graph, "id", "left").withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
-    return stash(map_blocks(placed, _search(least), "id long, n_links long, root long"), "vector-links")
+    members = (stash(map_rows(classes.drop("key"), assign, "label long, id long, copies long, unit array<double>, shards array<long>"), "clusters")
+               .withColumn("shard", F.explode("shards")))
+    parts = (members.groupBy("label", "shard").agg(F.count("*").alias("n")).where("n > 1")
+             .select("label", "shard", F.ceil(F.col("n") / PART).alias("parts")))
+    return (members.join(F.broadcast(parts), ["label", "shard"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select(F.xxhash64("label", "shard", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "id", "copies", "unit",
+                    "shards", "shard", F.expr("case when part = other then 2 when part < other then 0 else 1 end").alias("side")))
+
 
+def _links(classes: DataFrame, centres: dict[int, np.ndarray], least: float, overlap: int) -> DataFrame:
+    """Per class and block, where there are any: links counted there, and the smallest id it is joined with."""
+    return stash(map_blocks(_blocks(classes, centres, overlap), _compare(least), "id long, n_links long, root long"), "vector-links")
 
-def _recall(classes: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of ``AUDITED`` classes that were found, against all vectors."""
-    sample = classes.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED).select("id", "label", "unit").toPandas()
+
+def _sample(classes: DataFrame, n: int):
+    return classes.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(n).select("id", "label", "unit", "copies").toPandas()
+
+
+def _recall(classes: DataFrame, found: DataFrame, least: float) -> float | None:
+    """Mean share of its links that a vector got, over those of ``AUDITED`` classes that have any.
+
+    Links are counted by brute force against all vectors, without equal ones.  None
+    where no audited vector has a link: that says nothing about the others.
+    """
+    sample = _sample(classes, AUDITED)
     if not len(sample):
-        return 1.0
-    queries, labels = np.stack(sample["unit"]), sample["label"].to_numpy()
+        return None
+    queries, labels, ids = np.stack(sample["unit"]), sample["label"].to_numpy(), sample["id"].to_numpy()
 
     def count(r: dict) -> list:
-        near = (queries @ np.array(r["unit"]).T >= least) & (labels[:, None] == np.array(r["label"]))
-        return [sample["id"].tolist(), (near @ np.array(r["copies"])).tolist()]
+        near = (queries @ np.array(r["unit"]).T >= least) & (labels[:, None] == np.array(r["label"])) & (ids[:, None] != np.array(r["id"]))
+        n = near @ np.array(r["copies"])
+        return [ids[n > 0].tolist(), n[n > 0].tolist()]
 
-    true = map_rows(classes.select("label", "copies", "unit"), count, "id long, n long").groupBy("id").agg((F.sum("n") - 1).alias("n"))
-    total = true.join(found.where("n_links >= 0"), "id").agg(F.sum("n").alias("n"), F.sum("n_links").alias("found")).first()
-    return total["found"] / total["n"] if total["n"] else 1.0
+    true = map_rows(classes.select("id", "label", "copies", "unit"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    got = found.groupBy("id").agg(F.sum("n_links").alias("found"))
+    return true.join(got, "id", "left").agg(F.avg(F.coalesce("found", F.lit(0)) / F.col("n"))).first()[0]
 
 
 def embedding_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
