@@ -19,6 +19,8 @@ CENTRES = 20_000
 PART = 5000
 #: Vectors whose links are counted by brute force to measure the recall.
 AUDITED = 2000
+#: Vectors that get a made-up partner to choose the overlap.
+TRIED = 500
 
 
 def _unit(rows: dict) -> list:
@@ -112,8 +114,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 4, leas
 
     Equal vectors are one class.  Every class goes to its ``overlap`` nearest clusters, and
     all members of a cluster are compared, in blocks of bounded size.  A pair counts in the
-    first cluster that it shares.  The overlap is doubled if
-    less than ``least_recall`` of the links of ``AUDITED`` vectors were found.
+    first cluster that it shares.  The overlap is doubled beforehand until made-up partners
+    at a cosine of ``least`` share a cluster in ``least_recall`` of all cases, and afterwards
+    if the links of ``AUDITED`` vectors, counted by brute force, were found less often.
     """
     rows = stash(map_rows(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
                                          F.col("label").cast("long").alias("label")), _unit,
@@ -122,6 +125,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 4, leas
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "vector-classes")
     centres = _centres(classes, least)
     widest = max([len(c) for c in centres.values() if c is not None], default=1)
+    while overlap < widest and _meeting(classes, centres, least, overlap) < least_recall:
+        overlap *= 2
     while True:
         found = _links(classes, centres, least, overlap)
         if overlap >= widest or (recall := _recall(classes, found, least)) is None or recall >= least_recall:
@@ -173,6 +178,21 @@ def _sample(classes: DataFrame, n: int):
     return classes.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(n).select("id", "label", "unit", "copies").toPandas()
 
 
+def _meeting(classes: DataFrame, centres: dict[int, np.ndarray], least: float, overlap: int) -> float:
+    """How often a vector shares a cluster with a partner just within range, towards another vector."""
+    sample = _sample(classes, TRIED)
+    x = np.stack(sample["unit"])
+    away = np.roll(x, 1, axis=0)
+    away = away - (away * x).sum(axis=1)[:, None] * x
+    away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
+    partner = least * x + np.sqrt(1 - least**2) * away
+    met = []
+    for label, at in sample.groupby("label").indices.items():
+        a, b = (_shards(v[at], centres[label], overlap) for v in (x, partner))
+        met += (a[:, :, None] == b[:, None]).any(axis=(1, 2)).tolist()
+    return float(np.mean(met))
+
+
 def _recall(classes: DataFrame, found: DataFrame, least: float) -> float | None:
     """Mean share of its links that a vector got, over those of ``AUDITED`` classes that have any.
 
