@@ -13,7 +13,7 @@ from rillet.llm.tables import read_table, stash
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents in a block of the random order, about.
 BLOCK_ROWS = 5000
-#: Further passes over the block where a source's target is reached, to fill its rest.
+#: Further passes over the block where a source's target is reached, to fill its rest at once.
 FILLS = 4
 
 
@@ -46,6 +46,27 @@ def _uniform(key: Column, seed: int) -> Column:
     return (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**52)) + 0.5) / float(2**52)
 
 
+def _fill(rows: DataFrame) -> DataFrame:
+    """Sets ``more`` for further texts, in their order, that fit the ``gap`` of their source; drops ``gap``."""
+    fits = ~F.col("more") & (F.col("size") <= F.col("gap")) & (F.col("size") > 0)
+    running = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.where(fits).groupBy("source", "block").agg(F.sum("size").alias("block_size"), F.first("gap").alias("goal"))
+              .withColumn("room", F.col("goal") - F.coalesce(F.sum("block_size").over(running), F.lit(0)))
+              .select(F.col("source").alias("s"), F.col("block").alias("b"), "block_size", "room"))
+    placed = rows.join(blocks, F.expr("s <=> source and b = block"), "left").drop("s", "b")
+    at_edge = F.coalesce((F.col("room") < F.col("block_size")) & (F.col("room") > 0), F.lit(False))
+
+    full = placed.where(~at_edge).withColumn("more", F.col("more") | (fits & F.coalesce(F.col("room") >= F.col("block_size"), F.lit(False))))
+    edge = placed.where(at_edge).withColumn("gap", F.col("room"))
+    for _ in range(1 + FILLS):
+        order = Window.partitionBy("source", "block").orderBy("odds", "doc_id", "size")
+        edge = (edge.withColumn("sum", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("new", fits & (F.col("sum") <= F.col("gap")))
+                .withColumn("gap", F.col("gap") - F.sum(F.when(F.col("new"), F.col("size")).otherwise(0)).over(Window.partitionBy("source", "block")))
+                .withColumn("more", F.col("more") | F.col("new")).drop("sum", "new"))
+    return full.unionByName(edge).drop("gap", "room", "block_size")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 seed: int = 2) -> DataFrame:
     """How many copies of every document a mix takes so that sources reach their targets.
@@ -62,7 +83,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     a word take nothing.
 
     The order is cut into blocks with known sums, so only the block in which a source
-    reaches its target is sorted.
+    reaches its target is sorted.  What a long text leaves open there is filled from the
+    other blocks in the same way, until no unused text fits.
     """
     sized = stash(docs.select("doc_id", F.col("source").cast("string").alias("source"),
                               F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
@@ -83,25 +105,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     ranked = (sized.join(plan.withColumnRenamed("source", "s"), F.expr("s <=> source")).drop("s")
               .withColumn("odds", F.when(F.col("chance") > 0, odds))
               .withColumn("block", F.coalesce(F.floor(even / (1 + even) * F.col("blocks")), F.lit(0))))
-    running = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (ranked.groupBy("source", "block").agg(F.sum("size").alias("block_size"), F.first("rest").alias("goal"))
-              .withColumn("before", F.coalesce(F.sum("block_size").over(running), F.lit(0)))
-              .withColumn("room", F.col("goal") - F.col("before"))
-              .select(F.col("source").alias("s"), F.col("block").alias("b"), "block_size", "room"))
-    placed = ranked.join(blocks, F.expr("s <=> source and b = block")).drop("s", "b")
-
-    full = placed.where("room >= block_size or room <= 0").withColumn("more", (F.col("room") >= F.col("block_size")) & (F.col("rest") > 0))
-    edge = placed.where("room < block_size and room > 0").withColumn("more", F.lit(False)).withColumn("gap", F.col("room"))
-    for _ in range(1 + FILLS):
-        fits = ~F.col("more") & (F.col("size") <= F.col("gap")) & (F.col("size") > 0)
-        order = Window.partitionBy("source", "block").orderBy("odds", "doc_id", "size")
-        edge = (edge.withColumn("sum", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("new", fits & (F.col("sum") <= F.col("gap")))
-                .withColumn("gap", F.col("gap") - F.sum(F.when(F.col("new"), F.col("size")).otherwise(0)).over(Window.partitionBy("source", "block")))
-                .withColumn("more", F.col("more") | F.col("new")).drop("sum", "new"))
+    chosen = ranked.withColumn("more", F.lit(False)).withColumn("gap", F.col("rest"))
+    while True:
+        chosen = stash(_fill(chosen), "mix-order")
+        gaps = stash(chosen.groupBy("source").agg((F.first("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("gap"),
+                                                  F.min(F.when(~F.col("more") & (F.col("size") > 0), F.col("size"))).alias("least")), "mix-gaps")
+        if gaps.where("least <= gap").isEmpty():
+            break
+        chosen = chosen.join(gaps.select(F.col("source").alias("s"), "gap"), F.expr("s <=> source")).drop("s")
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("more").cast("long")).otherwise(F.lit(0)).cast("long")
-    return (full.unionByName(edge.drop("gap"))
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+    return chosen.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
