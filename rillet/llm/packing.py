@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,36 +45,39 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
         self.by_word = self._by_word(pa.array([PROBE]))[0].tolist() == self._encode([PROBE])[0].tolist()
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _forget(self) -> None:
+        #: The number of every word met so far; its ids are ``ids[ends[number] - size[number]:ends[number]]``.
+        self.number: dict[str, int] = {}
+        self.ids, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
-        if self.by_word:
-            return self._by_word(texts)
-        found = self._encode(texts.to_pylist())
-        return np.concatenate(found), np.array([len(i) for i in found])
+        return self._by_word(texts) if self.by_word else self._encode(texts.to_pylist())
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         apart = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([,.;:!?])", r"\1 \2")
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = distinct
-        self.known.update(zip(new, self._encode(new)))
-        ids = [self.known[w] for w in distinct]
-        sizes = np.array([len(i) for i in ids])
-        place = coded.indices.to_numpy()
-        count = sizes[place]
+        if len(self.number) > REMEMBERED:
+            self._forget()
+        new = [w for w in distinct if w not in self.number]
+        if new:
+            ids, size = self._encode(new)
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            self.ids, self.size = np.append(self.ids, ids), np.append(self.size, size)
+            self.ends = np.cumsum(self.size)
+        place = np.fromiter(map(self.number.__getitem__, distinct), np.int64)[coded.indices.to_numpy()]
+        count = self.size[place]
         ends = np.cumsum(count)
-        first = (np.cumsum(sizes) - sizes)[place]
-        flat = np.concatenate(ids)[np.repeat(first - ends + count, count) + np.arange(ends[-1])]
+        flat = self.ids[np.repeat(self.ends[place] - ends, count) + np.arange(ends[-1])]
         return flat, np.diff(np.append(0, ends)[words.offsets.to_numpy()])
 
 

@@ -40,12 +40,16 @@ def distinct_per_batch(df: DataFrame, batch: str = BATCH) -> DataFrame:
     """Remove whole-row duplicates within each batch, ignoring the key.
 
     Nulls equal nulls; arrays and structs compare element by element.  The
-    clock and sequence columns are not compared (one copy's values are kept) and
+    clock and sequence columns are not compared (the earliest copy's are kept) and
     the key is dropped: a distinct batch is unkeyed.
     """
     cols = [c for c in df.columns if c != KEY]
     compare = [c for c in cols if c not in (TS, SEQ)]
-    return df.select(*cols).dropDuplicates(compare)
+    clock = [c for c in cols if c in (TS, SEQ)]
+    if not clock:
+        return df.select(*cols).dropDuplicates()
+    earliest = df.groupBy(*compare).agg(F.min(F.struct(*clock)).alias("_earliest"))
+    return earliest.select(*[F.col("_earliest")[c].alias(c) if c in clock else F.col(c) for c in cols])
 
 
 def first_rows(df: DataFrame, partition: list[str], order: list[Column], n: int = 1,

@@ -108,6 +108,13 @@ def finish(df: DataFrame, keys: list, aggs: dict[str, Agg]) -> DataFrame:
     return df.select(*keys, *[a.final(n).alias(n) for n, a in aggs.items()])
 
 
+def combine_partials(parts: DataFrame, keys: list, aggs: dict[str, Agg]) -> DataFrame:
+    """One partial aggregate per key from any number of them."""
+    merged = parts.groupBy(*keys).agg(*[a.merge(n).alias(n) for n, a in aggs.items()])
+    # Sums of decimals grow wider; partial ones keep their type.
+    return merged.select(*[F.col(c).cast(parts.schema[c].dataType).alias(c) for c in parts.columns])
+
+
 def merge_partials(parts: DataFrame, keys: list, aggs: dict[str, Agg]) -> DataFrame:
     """Final aggregates from any number of partial ones per key."""
     return finish(parts.groupBy(*keys).agg(*[a.merge(n).alias(n) for n, a in aggs.items()]), keys, aggs)
