@@ -1,16 +1,9 @@
-"""Load each new key once: skip keys already stored, keep a key's earliest row,
-append it to a sink table and record the key.
+"""Load each new key once: claim the keys of a micro-batch in a shared key store, keep the
+earliest row of every key that this loader owns, and store it in a sink table.
 
-Each micro-batch drops rows whose key is in a static key store (or any other
-blocking table) and appends the earliest row, by the given columns, of every key
-left.  When an *earlier* micro-batch already loaded the key, only a row that comes
-before the loaded one is appended, as its replacement; on read, the earliest row of a
-key counts.  So the result does not depend on arrival order or micro-batches.  A
-replayed micro-batch sees exactly the rows it saw the first time and rewrites them.
-
-The lookup against large stores reads only the batch's keys: when the batch
-holds few distinct keys they are broadcast and semi-joined with each store
-first; otherwise the stores are joined with a shuffle.
+Later micro-batches may bring an earlier row of a key that this loader has loaded; it then takes
+the place of the loaded one.  So the result does not depend on arrival order or micro-batches.  A
+repeated micro-batch owns the same keys again and writes the same rows.
 """
 
 from __future__ import annotations
@@ -22,56 +15,34 @@ from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import first_rows
 from rillet.operators.partitioning import persisted
-from rillet.streaming.sinks import ReplaySafeTable, run_available
-
-# Distinct keys of one micro-batch up to which they are broadcast to the stores.
-BROADCAST_KEYS = 1_000_000
-
+from rillet.streaming.keystore import KeyStore
+from rillet.streaming.parts import PartedTable
+from rillet.streaming.sinks import run_available
 
-def _matches(store: DataFrame, batch_keys: DataFrame, small: bool) -> DataFrame:
-    """Store keys that occur in the batch (all store keys when the batch is large)."""
-    if small:
-        return store.join(F.broadcast(batch_keys), store["_store_key"] == batch_keys["_bk"],
-                          "left_semi")
-    return store
 
+def load_new_keys(stream: DataFrame, key: str, order: Sequence[str], store: KeyStore, loader: str,
+                  sink: PartedTable, checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
+                  blocked: DataFrame | None = None) -> DataFrame:
+    """Run the loader over ``stream`` until caught up and return the rows it has loaded.
 
-def load_new_keys(stream: DataFrame, key: str, order: Sequence[str],
-                  stores: Sequence[DataFrame], sink: ReplaySafeTable, keys: ReplaySafeTable,
-                  checkpoint: str, select: Sequence[str] | None = None,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Run the loader over ``stream`` until caught up and return the loaded rows.
-
-    ``stores`` are DataFrames with one string column of blocking keys.
-    ``prepare`` turns each raw micro-batch into keyed rows (decoding, say); it
-    runs on the micro-batch as a table, so it can use any batch operation.
+    ``sink`` is parted by ``key``.  ``loader`` names this loader in the store, also after a
+    restart.  ``prepare`` turns each raw micro-batch into keyed rows (decoding, say); it runs on the
+    micro-batch as a table, so it can use any batch operation.  ``blocked`` is a table with one
+    column of further keys that are not to be loaded.
     """
     ascending = [F.col(c).asc() for c in order]
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if prepare is not None:
-            batch = prepare(batch)
-        out_cols = list(select) if select else batch.columns
-        rows = batch.where(F.col(key).isNotNull())
-        with persisted(rows) as rows:
-            batch_keys = rows.select(F.col(key).alias("_bk")).distinct()
-            small = batch_keys.count() <= BROADCAST_KEYS
-            blocked = None
-            for store in stores:
-                s = store.select(F.col(store.columns[0]).alias("_store_key"))
-                m = _matches(s, batch_keys, small)
-                blocked = m if blocked is None else blocked.unionByName(m)
-            fresh = rows.join(blocked, rows[key] == blocked["_store_key"], "left_anti")
-            first = first_rows(fresh, [key], ascending).select(*out_cols)
-            loaded = (sink.written_before(batch_id).groupBy(F.col(key).alias("_loaded"))
-                      .agg(F.min(F.struct(*order)).alias("_since")))
-            first = (first.join(loaded, first[key] == loaded["_loaded"], "left")
-                     .where(F.col("_since").isNull() | (F.struct(*order) < F.col("_since"))).select(*out_cols))
-            with persisted(first) as first:
-                sink.write(first, batch_id)
-                keys.write(first.select(key), batch_id)
+    first = lambda rows: first_rows(rows, [key], ascending)
+
+    def each_batch(batch: DataFrame, trigger: int) -> None:
+        rows = (prepare(batch) if prepare else batch).where(F.col(key).isNotNull())
+        with persisted(first(rows.select(*sink.schema.names))) as rows:
+            keys = rows.select(F.col(key).alias("key"))
+            if blocked is not None:
+                keys = keys.join(blocked.toDF("key"), "key", "left_anti")
+            with persisted(keys) as keys:
+                owned = store.claim(keys, loader)
+                with persisted(rows.join(owned.withColumnRenamed("key", key), key, "left_semi")) as new:
+                    sink.merge(new, trigger, first)
 
     run_available(stream.writeStream.foreachBatch(each_batch), checkpoint)
-    sink.refresh()
-    keys.refresh()
-    return first_rows(sink.read(), [key], ascending)
+    return sink.read()

@@ -108,6 +108,16 @@ class PartedTable:
         changed = sorted(r[0] for r in rows.select(self.part_of(parts)).distinct().collect())
         return self.read(changed, trigger), parts, changed
 
+    def merge(self, new: DataFrame, trigger: int, merge: Callable[[DataFrame], DataFrame]) -> tuple[int, list[int]]:
+        """Puts a micro-batch's rows together with those of the parts that they belong to.
+
+        Returns the number of parts and the numbers of those that changed.
+        """
+        old, parts, changed = self.before(new, trigger)
+        if changed:
+            self.replace(merge(old.unionByName(new)), parts, changed, trigger)
+        return parts, changed
+
     def replace(self, rows: DataFrame, parts: int, changed: list[int], trigger: int) -> None:
         """Makes ``rows`` all that the ``changed`` ones of ``parts`` parts hold after this micro-batch."""
         state = self.state(trigger)
@@ -173,10 +183,9 @@ def keep_result(new: DataFrame, trigger: int, state: PartedTable, table: PartedT
     ``merge`` puts old and new rows of a part together, ``result`` makes the table's rows from
     them.  Where that needs the rows of all parts (not ``apart``), the whole table is written.
     """
-    old, parts, changed = state.before(new, trigger)
+    parts, changed = state.merge(new, trigger, merge)
     if not changed:
         return
-    state.replace(merge(old.unionByName(new)), parts, changed, trigger)
     if apart:
         table.replace(result(state.read(changed, trigger + 1)), parts, changed, trigger)
     else:

@@ -106,9 +106,20 @@ class ReplaySafeTable:
             F.col(TRIGGER) < F.lit(int(batch_id)))
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Process everything available now, then stop; resumes from ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, checkpoint: str, spark: SparkSession | None = None,
+                  settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Process everything available now, then stop; resumes from ``checkpoint``.
+
+    ``settings`` of the session ``spark`` hold for this query alone, which copies them when it starts.
+    """
+    before = {k: spark.conf.get(k, None) for k in settings or {}}
+    try:
+        for k, v in (settings or {}).items():
+            spark.conf.set(k, v)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -5,8 +5,11 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.jobs import flows, streams
+from rillet.streaming.idle import burst_schema, idle_dedup_stream, open_sessions, session_stream
+from rillet.streaming.parts import PartedTable
 from rillet.streaming.supervise import supervise
 from tests.oracle import compare, duck
 
@@ -84,11 +87,7 @@ LATE_FILES = [[(3, "a", 100), (5, "a", 116), (6, None, 500)], [(4, "a", 108)], [
 
 @pytest.mark.parametrize("files,kept", [(IDLE_FILES, [1, 3, 9]), (LATE_FILES, [1, 2, 6])], ids=["in order", "late rows"])
 def test_idle_dedup_stream_small_case_with_restart(spark, scratch, files, kept):
-    from pyspark.sql import functions as F
-
     from rillet.sources.tables import stream_files
-    from rillet.streaming.idle import burst_schema, idle_dedup_stream
-    from rillet.streaming.sinks import ReplaySafeTable
 
     folder = os.path.join(scratch, "in")
     schema = "id bigint, k string, t bigint"
@@ -96,8 +95,7 @@ def test_idle_dedup_stream_small_case_with_restart(spark, scratch, files, kept):
     def run():
         src = stream_files(spark, folder, schema, max_files_per_trigger=1) \
             .withColumn("ts", F.timestamp_seconds("t"))
-        table = ReplaySafeTable(spark, f"idle_{os.path.basename(scratch)}".replace("-", "_"), os.path.join(scratch, "out"),
-                                burst_schema(src.schema))
+        table = PartedTable(spark, os.path.join(scratch, "out"), burst_schema(src.schema), ["k"])
         return idle_dedup_stream(src, table, os.path.join(scratch, "ck"), "k", 10, clock="ts", seq="id")
 
     _write_trigger_files(folder, files[:2])
@@ -163,3 +161,28 @@ def test_watermark_drops_late_rows_and_keeps_windows_open(spark, scratch):
         os.utime(path, (time.time() - 1000 + i,) * 2)
     rows = streams.watermark_window_counts_stream(spark, scratch, max_files_per_trigger=1).collect()
     assert sorted((r["window_start"].hour, r["n"]) for r in rows) == [(10, 1), (14, 1), (15, 2)]
+
+
+def test_closed_sessions_leave_the_state(spark, scratch):
+    schema = "deal string, at long, seq long"
+    stream = lambda: (spark.readStream.schema(schema).parquet(f"{scratch}/rows")
+                      .withColumn("arrival", F.timestamp_seconds("at")).withColumn("time", F.timestamp_seconds("at")))
+    columns = spark.createDataFrame([], schema).withColumn("arrival", F.timestamp_seconds("at")).withColumn("time", F.timestamp_seconds("at"))
+    table = PartedTable(spark, f"{scratch}/sessions", burst_schema(columns.schema), ["deal"])
+
+    def arrive(*rows):
+        """Runs the stream over new rows; returns the sessions, and how many are stored and held."""
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        found = session_stream(stream(), table, f"{scratch}/checkpoint", "deal", 10, 100, "arrival", "time", "seq", "end")
+        seen = sorted((r["deal"] or "", r["at"], r["end"].timestamp()) for r in found.withColumn("end", F.col("end")).collect())
+        return [(d, a, int(e) - int(seen[0][2]) + seen[0][1]) for d, a, e in seen], table.read().count(), open_sessions(table, f"{scratch}/checkpoint").count()
+
+    assert arrive(("a", 1000, 1), (None, 1000, 2)) == ([("", 1000, 1000), ("a", 1000, 1000)], 0, 2)
+    # Within the timeout the session goes on; a row far behind the others is a session of its own.
+    assert arrive(("a", 1010, 3), ("b", 1050, 4)) == ([("", 1000, 1000), ("a", 1000, 1010), ("b", 1050, 1050)], 0, 3)
+    # Arrivals have passed what could reach the first sessions.
+    assert arrive(("c", 1130, 5)) == ([("", 1000, 1000), ("a", 1000, 1010), ("b", 1050, 1050), ("c", 1130, 1130)], 2, 2)
+    # A row out of order joins a closed session all the same.
+    assert arrive(("a", 1020, 6), ("d", 2000, 7))[0] == [
+        ("", 1000, 1000), ("a", 1000, 1020), ("b", 1050, 1050), ("c", 1130, 1130), ("d", 2000, 2000)]
+    assert open_sessions(table, f"{scratch}/checkpoint").count() == 1
