@@ -10,19 +10,27 @@ from math import log1p
 
 import numpy as np
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<", re.S)
+_COMMENT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+#: A comment, declaration or tag; a ``>`` inside quotes does not end a tag.
+_TOKEN = re.compile(_COMMENT + r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+#: The same for pages whose quotes do not close.
+_ROUGH_TOKEN = re.compile(_COMMENT + r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _ANY_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none\b", re.I)
 _PART, _HUMP = re.compile(r"[a-z]+"), re.compile(r"([a-z])([A-Z])")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button title canvas math".split())
+HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button title canvas "
+                   "annotation annotation-xml".split())
 #: Elements read up to their end tag without looking at markup inside.
 RAW = frozenset("script style textarea title noscript iframe template".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split())
+    "strong sub sup time tt u var wbr math mfrac mi mn mo mover mroot mrow ms msqrt msub msubsup msup mtext munder "
+    "munderover semantics annotation annotation-xml".split())
+#: Any other start tag ends an open head.
+_HEAD_PARTS = frozenset("base head link meta noscript script style template title".split())
 #: A start tag ends open elements of these kinds, up to the nearest container.
 _CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -74,10 +82,15 @@ def parse(html: str) -> Page:
     def close(i: int) -> None:
         del open_[i:]
 
-    for m in _TOKEN.finditer(html):
-        if m.start() < at:
+    token, last, start = _TOKEN, html.rfind(">"), -1
+    while (start := html.find("<", max(at, start + 1))) >= 0:
+        if start > last and not html.startswith("<!--", start):
             continue
-        if m[0] == "<":
+        m = token.match(html, start)
+        if m is None and token is _TOKEN and _ROUGH_TOKEN.match(html, start):
+            token = _ROUGH_TOKEN
+            m = token.match(html, start)
+        if m is None:
             continue
         if m.start() > at:
             texts.append((open_[-1], html[at:m.start()]))
@@ -95,6 +108,11 @@ def parse(html: str) -> Page:
                 if tag in INLINE and nodes[open_[i]].tag not in INLINE:
                     break
             continue
+        if tag not in _HEAD_PARTS:
+            for i, above in enumerate(open_[:3]):
+                if nodes[above].tag == "head":
+                    close(i)
+                    break
         if tag not in INLINE:
             closes = _CLOSES.get(tag, ())
             for i in range(len(open_) - 1, 0, -1):
@@ -116,8 +134,8 @@ def parse(html: str) -> Page:
         nodes[parent].children.append(len(nodes))
         nodes.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            end = re.compile(rf"</{tag}\b", re.I).search(html, at)
+            at = html.find(">", end.end()) + 1 or len(html) if end else len(html)
         elif tag not in VOID and not m[3].endswith("/"):
             open_.append(len(nodes) - 1)
     if at < len(html):
