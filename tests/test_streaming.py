@@ -186,3 +186,22 @@ def test_closed_sessions_leave_the_state(spark, scratch):
     assert arrive(("a", 1020, 6), ("d", 2000, 7))[0] == [
         ("", 1000, 1000), ("a", 1000, 1020), ("b", 1050, 1050), ("c", 1130, 1130), ("d", 2000, 2000)]
     assert open_sessions(table, f"{scratch}/checkpoint").count() == 1
+
+
+def test_distinct_keys_count_late_records(spark, data_dir, scratch):
+    work = os.path.join(scratch, "work")
+    # The newest records come first, so all later files are late.
+    src = spark.read.parquet(os.path.join(data_dir, "odd", "bus_messages.parquet")).toPandas().sort_values("timestamp", ascending=False)
+    folder = os.path.join(scratch, "bus_messages.parquet")
+    os.makedirs(folder)
+    step = -(-len(src) // 4)
+    for i in range(4):
+        spark.createDataFrame(src[i * step:(i + 1) * step], spark.read.parquet(os.path.join(data_dir, "odd", "bus_messages.parquet")).schema) \
+            .coalesce(1).write.mode("append").parquet(folder)
+        if i in (1, 3):  # stopped in between
+            found = streams.approx_distinct_keys_windowed_stream(spark, scratch, work, max_files_per_trigger=1)
+    exact = duck(scratch).sql("""
+        SELECT topic, (epoch_us("timestamp") // 10800000000 + 1 + i) * 10800000 AS e, count(DISTINCT key) FROM bus_messages, range(2) r(i)
+        WHERE key IS NOT NULL GROUP BY ALL""").fetchall()
+    got = {(r["topic"], r["window_end_ms"]): r["keys"] for r in found.collect()}
+    assert len(got) == len(exact) and all(abs(got[t, e] - n) <= 0.05 * n for t, e, n in exact)
