@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,11 @@ TEXTS_PER_LANGUAGE = 400
 #: Characters of a training text that are used, from its middle.
 TRAINING_CHARS = 1000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numbers such as ½ and ² are none."""
+    return any(map(str.isalpha, text))
 
 
 def windows(text: str) -> np.ndarray:
@@ -80,7 +83,7 @@ class ByteNetwork:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text, by its windows' mean probability."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return UNKNOWN, 0.0
         mean = self.probabilities(windows(text)).mean(axis=0)
         best = int(mean.argmax())
@@ -99,7 +102,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 8, seed: int = 9) -
     weights per window.  Without labelled letters the network knows no language.
     """
     random = np.random.default_rng(seed)
-    pairs = [(w, y) for t, y in zip(texts, labels) if t and _LETTER.search(t) for w in windows(t)]
+    pairs = [(w, y) for t, y in zip(texts, labels) if t and has_letter(t) for w in windows(t)]
     known = sorted({y for _, y in pairs})
     net = ByteNetwork(known, [random.normal(0, 0.3, (w, 256, FILTERS)) for w in WIDTHS],
                       random.normal(0, 0.1, (len(WIDTHS) * FILTERS + 1, len(known))))

@@ -109,8 +109,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 4, leas
     Needs ``vec_id``, ``embedding`` and ``label``; other columns are ignored.  Returns per
     row ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest vec_id reachable) and ``kept``.  A vector that is null, empty, zero or holds
-    a null or non-finite component, and one without label, links with nothing.  All
-    vectors must have one length.
+    a null or non-finite component, and one without label, links with nothing.  Vectors
+    shorter than the longest one count as filled up with zeros.
 
     Equal vectors are one class.  Every class goes to its ``overlap`` nearest clusters, and
     all members of a cluster are compared, in blocks of bounded size.  A pair counts in the
@@ -121,6 +121,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 4, leas
     rows = stash(map_rows(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
                                          F.col("label").cast("long").alias("label")), _unit,
                           "vec_id long, label long, unit array<double>, key binary"), "unit-vectors")
+    shortest, longest = rows.agg(F.min(F.size("unit")), F.max(F.size("unit"))).first()
+    if shortest != longest:
+        rows = rows.withColumn("unit", F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("unit"))))
     classes = stash(rows.where("key is not null").groupBy("label", "key")
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "vector-classes")
     centres = _centres(classes, least)
