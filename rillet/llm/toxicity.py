@@ -1,4 +1,9 @@
-"""Toxic documents by a weighted finite-state grammar over clauses."""
+"""Toxic documents by a weighted finite-state grammar over clauses.
+
+Every word has a class and a weight.  Five transducers, composed to one, read the classes of a
+clause: reported speech and negation take the edge off the insults and threats behind
+them, a target sharpens them, and the last two machines say what the clause is in the end.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -14,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.language import fold
-from rillet.llm.tables import map_rows, read_table
+from rillet.llm.tables import map_rows, read_table, stash
+from rillet.llm.transducers import Transducer, compose
 from rillet.llm.words import alnum_words
 
 #: Closed word classes of the grammar, in English, German, French and Spanish.
@@ -23,6 +30,8 @@ NEGATIONS = frozenset("not no never isn aren wasn nicht kein keine nie pas jamai
 REPORTS = frozenset("said says called reported quoted wrote sagte nannte schrieb dit appelé écrit dijo llamó escribió".encode().split())
 THREATS = frozenset("kill hurt destroy beat shoot töten schlagen tuer frapper matar golpear".encode().split())
 
+CLOSED = {w: kind for kind, words in (("target", TARGETS), ("threat", THREATS), ("report", REPORTS), ("negation", NEGATIONS)) for w in words}
+
 #: Labelled texts that the insults are learned from, about.
 TRAINING_TEXTS = 20_000
 #: Bytes of a word's beginning that can mark an insult in any inflection.
@@ -32,6 +41,21 @@ _CLAUSE = re.compile(r"[.!?;:\n]+")
 PATHS = ("insult", "targeted insult", "negated insult", "reported insult", "threat")
 _KNOWN_WORDS = 1_000_000
 
+#: Behind a word of reporting, insults are reported ones and threats are harmless.
+REPORTED = Transducer({(0, "report"): (1, "other"), (1, "insult"): (1, "reported insult"), (1, "threat"): (1, "other")})
+#: Behind a negation, insults are negated ones and threats are harmless.
+NEGATED = Transducer({(0, "negation"): (1, "other"), (1, "insult"): (1, "negated insult"), (1, "threat"): (1, "other")})
+#: Behind a target, insults and threats are aimed at it.
+TARGETED = Transducer({(0, "target"): (1, "target"), (1, "insult"): (1, "targeted insult"), (1, "threat"): (1, "targeted threat")})
+#: A threat (state 1) needs a target before or behind it (state 2) to mark the end of the clause.
+THREAT = Transducer({(0, "threat"): (1, "other"), (1, "target"): (2, "target"), (0, "targeted threat"): (2, "other"),
+                     (1, "targeted threat"): (2, "other"), (2, "end"): (0, "threat")})
+#: The first insult says what the clause is, whatever follows; a target behind it still counts.
+INSULT = Transducer({(0, kind): (i + 1, "other") for i, kind in enumerate(PATHS[:4])} | {(1, "target"): (2, "other")}
+                    | {(i + 1, end): (0, kind) for i, kind in enumerate(PATHS[:4]) for end in ("end", "threat")})
+CLASSES = ("insult", "threat", "target", "negation", "report", "other", "end")
+CLAUSE = reduce(lambda a, b: compose(a, b, CLASSES), (REPORTED, NEGATED, TARGETED, THREAT, INSULT))
+
 
 def forms(word: bytes) -> list[bytes]:
     """The word itself (with a closing blank) and its stems."""
@@ -44,48 +68,35 @@ class Grammar:
 
     insults: dict[bytes, float]
     weights: np.ndarray = field(default_factory=lambda: np.zeros(len(PATHS) + 1))
-    _words: dict[bytes, float] = field(default_factory=dict, repr=False)
+    _words: dict[bytes, tuple[str, float]] = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
         return self.__dict__ | {"_words": {}}
 
-    def insult(self, word: bytes) -> float:
-        """The largest weight of the word's forms; 0 for ordinary words."""
+    def word(self, word: bytes) -> tuple[str, float]:
+        """The class of a word and its weight: 0 unless it threatens or insults (the largest of its forms)."""
         found = self._words.get(word)
         if found is None:
             if len(self._words) > _KNOWN_WORDS:
                 self._words.clear()
-            found = self._words[word] = max([self.insults.get(f, 0.0) for f in forms(word)])
+            insult = max([self.insults.get(f, 0.0) for f in forms(word)])
+            found = self._words[word] = (CLOSED[word], float(word in THREATS)) if word in CLOSED else ("insult" if insult else "other", insult)
         return found
 
     def clause(self, words: list[bytes]) -> tuple[int, float] | None:
-        """Runs one clause through the transducers: its path and weight, if it matches.
-
-        States remember a negation, a report or a target seen so far; an insult or a
-        threat to someone turns them into the path.
-        """
-        negated = reported = targeted = threat = False
-        insult = 0.0
+        """Runs one clause through the transducers: its path and the largest weight in it, if it matches."""
+        state, most = 0, 0.0
         for word in words:
-            if word in NEGATIONS and not insult:
-                negated = True
-            elif word in REPORTS and not insult:
-                reported = True
-            elif word in TARGETS:
-                targeted = True
-            elif word in THREATS:
-                threat = True
-            else:
-                insult = max(insult, self.insult(word))
-        if insult:
-            return (3 if reported else 2 if negated else 1 if targeted else 0), insult
-        return (4, 1.0) if threat and targeted and not (negated or reported) else None
+            kind, weight = self.word(word)
+            state, _ = CLAUSE.arcs[state, kind]
+            most = max(most, weight)
+        path = CLAUSE.arcs[state, "end"][1]
+        return (PATHS.index(path), most) if path in PATHS else None
 
     def paths(self, text: str | None) -> np.ndarray:
         """Total weight of the matched clauses on every path, on a logarithmic scale."""
         total = np.zeros(len(PATHS))
-        words = set(alnum_words(text))
-        if not words.isdisjoint(THREATS) or any(map(self.insult, words)):
+        if any(self.word(w)[1] for w in set(alnum_words(text))):
             for part in _CLAUSE.split(text):
                 if part and (match := self.clause(alnum_words(part))):
                     total[match[0]] += match[1]
@@ -95,10 +106,11 @@ class Grammar:
         return float(1 / (1 + np.exp(-np.clip(self.paths(text) @ self.weights[:-1] + self.weights[-1], -30, 30))))
 
 
-def learn_insults(labelled: DataFrame, least_texts: int = 5, least_odds: float = 3.0, most: int = 20_000) -> dict[bytes, float]:
+def learn_insults(labelled: DataFrame, least_texts: int = 5, least_odds: float = 3.0) -> dict[bytes, float]:
     """Word forms that stand almost only in toxic texts, with their log-odds.
 
-    A form needs ``least_texts`` toxic texts; the ``most`` frequent ones are kept.
+    A form needs ``least_texts`` toxic texts.  All that have them are kept: their number
+    follows that of the labelled texts, which is bounded.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [Counter(), Counter()]
@@ -125,7 +137,7 @@ def learn_insults(labelled: DataFrame, least_texts: int = 5, least_odds: float =
     base = log((totals.get(0, 0) + 1) / (totals.get(1, 0) + 1))
     odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) + base
     chosen = counts.where(F.col("toxic") >= least_texts).withColumn("odds", odds).where(F.col("odds") >= least_odds)
-    return {bytes(r["form"]): r["odds"] for r in chosen.orderBy(F.desc("toxic"), "form").limit(most).collect()}
+    return {bytes(r["form"]): r["odds"] for r in chosen.collect()}
 
 
 def learn_grammar(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> Grammar:
@@ -138,8 +150,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXT
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, texts / max(labels.count(), 1))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    labelled = (docs.where(draw < int(share * 1_000_000)).select("doc_id", F.col("text").cast("string").alias("text"))
-                .join(labels, "doc_id").where("text is not null"))
+    labelled = stash(docs.where(draw < int(share * 1_000_000)).select("doc_id", F.col("text").cast("string").alias("text"))
+                .join(labels, "doc_id").where("text is not null"), "labelled-texts")
     second = F.pmod(F.xxhash64("text"), F.lit(2)) == 1
     first_look = Grammar(learn_insults(labelled.where(~second), least_texts=3))
     rows = (map_rows(labelled.where(second), lambda r: [[first_look.paths(t).tolist() for t in r["text"]], r["toxic"]],
