@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.tables import join_large
+
 
 def forest(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links (as two index arrays) that connect whatever the matrix connects."""
@@ -46,7 +48,7 @@ def link_groups(members: DataFrame, group: list[str], alike: Callable[[pa.Table]
             .select(*group, F.ceil(F.col("n") / most).alias("parts")))
     part = F.pmod(F.xxhash64("id"), "parts")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    placed = (members.join(size, group).withColumn("part", part).withColumn("other", other)
+    placed = (join_large(members, size, group).withColumn("part", part).withColumn("other", other)
               .withColumn("block", F.xxhash64(*group, F.least("part", "other"), F.greatest("part", "other")))
               .drop(*group, "parts", "part", "other"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import stash
+from rillet.llm.tables import join_large, stash
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        up = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        up = join_large(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = up.groupBy("a").agg(F.min("b").alias("m"))
-        down = up.join(least, "a").select(F.explode(F.array(
+        down = join_large(up, least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = stash(down.select("e.a", "e.b").where("a <> b").distinct(), "links")

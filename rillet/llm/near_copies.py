@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.blocks import link_groups, matrix
 from rillet.llm.graph import components
-from rillet.llm.tables import join_small, map_rows, read_table, stash
+from rillet.llm.tables import join_large, join_small, map_rows, read_table, stash
 from rillet.llm.words import blank_words, shingles
 
 COORDINATES = 32
@@ -67,7 +67,7 @@ def _proposals(signed: DataFrame, least_equal: int) -> DataFrame:
     posts = signed.select("rep", F.posexplode("signature").alias("at", "value"))
     shared = posts.groupBy("at", "value").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("rep")
-    return (posts.join(shared, ["at", "value"])
+    return (join_large(posts, shared, ["at", "value"])
             .withColumn("k", F.count("*").over(own))
             .withColumn("rank", F.row_number().over(own.orderBy("n", "at", "value")))
             .where(F.col("rank") <= F.col("k") - least_equal + 1)
@@ -137,17 +137,17 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                     .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), "classes")
     least_equal = match_threshold(percent / 100)
     posts = stash(_proposals(classes, least_equal), "postings")
-    members = posts.join(classes.select("rep", "signature"), "rep").withColumnRenamed("rep", "id")
+    members = join_large(posts, classes.select("rep", "signature"), "rep").withColumnRenamed("rep", "id")
     families = stash(components(link_groups(members, ["at", "value"], _meet(least_equal)))
                      .select(F.col("node").alias("doc_id"), F.col("component_id").alias("family")), "families")
     sets = map_rows(join_small(docs, families.select("doc_id"), "left_semi").dropDuplicates(["doc_id"]),
                     _set_maker(shingle_words), "doc_id long, found array<long>")
-    compared = stash(sets.join(families, "doc_id").withColumnRenamed("doc_id", "id"), "shingle-sets")
+    compared = stash(join_large(sets, families, "doc_id").withColumnRenamed("doc_id", "id"), "shingle-sets")
     grouped = components(link_groups(compared, ["family"], _similar(percent)))
 
-    of_class = (classes.select("set_key", "rep").join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
+    of_class = (join_large(classes.select("set_key", "rep"), grouped.withColumnRenamed("node", "rep"), "rep", "left")
                 .select("set_key", F.coalesce("component_id", "rep").alias("component_id")))
-    return (signed.drop("signature").join(of_class, "set_key", "left")
+    return (join_large(signed.drop("signature"), of_class, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 

@@ -49,6 +49,15 @@ def map_rows(df: DataFrame, fn: Callable[[dict], list], schema: str, per_call: i
     return df.mapInArrow(run, parsed)
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Joins two tables that both grow with the input, by a shuffle of both.
+
+    Spark judges a stored table by its compressed files.  Ids and counts compress so
+    well that millions of rows would pass for few, and go whole through the driver.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 #: Rows of up to two numbers that may go to every executor (about 32 MB).
 BROADCAST_ROWS = 1_000_000
 
