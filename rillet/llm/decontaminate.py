@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import map_rows, read_table, stash
+from rillet.llm.tables import join_large, map_rows, read_table, stash
 from rillet.llm.words import alnum_words, mix, word_hashes
 
 #: Slots of the filters that go to every task; their size does not depend on the data.
@@ -145,8 +145,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 13
     per_text = hits.groupBy("content").agg(
         F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"),
         F.array_sort(F.collect_set(F.coalesce("item_id", F.lit("")))).alias("item_ids"))
-    return (scanned.select("doc_id", "n_words", "content")
-            .join(per_text.select("content", covered.cast("long").alias("n_hit"), "item_ids"), "content", "left")
+    return (join_large(scanned.select("doc_id", "n_words", "content"),
+                       per_text.select("content", covered.cast("long").alias("n_hit"), "item_ids"), "content", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
             .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids")
