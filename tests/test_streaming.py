@@ -188,6 +188,15 @@ def test_closed_sessions_leave_the_state(spark, scratch):
     assert open_sessions(table, f"{scratch}/checkpoint").count() == 1
 
 
+def test_sessions_need_no_state_per_key(spark, scratch):
+    rows = spark.range(2000).selectExpr("concat('d', id % 500) AS deal", "timestamp_seconds(id div 500 * 1000) AS at", "id AS seq")
+    rows.write.parquet(f"{scratch}/rows")
+    table = PartedTable(spark, f"{scratch}/sessions", burst_schema(rows.schema), ["deal"])
+    found = session_stream(spark.readStream.schema(rows.schema).parquet(f"{scratch}/rows"), table, f"{scratch}/checkpoint",
+                           "deal", 10, 100, "at", "at", "seq", "end")
+    assert found.count() == 2000 and not os.path.exists(f"{scratch}/checkpoint/state")
+
+
 def test_distinct_keys_count_late_records(spark, data_dir, scratch):
     work = os.path.join(scratch, "work")
     # The newest records come first, so all later files are late.
