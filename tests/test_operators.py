@@ -97,6 +97,12 @@ def test_sorts_number_rows_within_batches(spark):
     assert _order(ordering.sort_by_key(keys.key_by_column(df, "uid"))) == [1, 3, 2, 4, 6, 5, 7, 8]
 
 
+def test_few_rows_are_numbered_in_few_pieces(spark):
+    numbered = ordering.number_rows(spark.range(40).withColumn("g", F.col("id") % 3), ["g"], [F.col("id").asc()])
+    assert numbered.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r["id"], r["pos"]) for r in numbered.collect()} == {(i, i // 3 + 1) for i in range(40)}
+
+
 def test_number_rows_matches_row_number_on_many_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), (F.col("id") * 7919 % 1000).alias("v"),
                                      F.col("id"))
